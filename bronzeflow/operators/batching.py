@@ -41,11 +41,11 @@ ORDER = ["publish_time", "message_id", "received_at", "ack_id"]
 DEFAULT_CHUNK_ROWS = 1_000_000
 
 
-def quota_sequence(routed: DataFrame) -> DataFrame:
+def quota_sequence(routed: DataFrame, *extra) -> DataFrame:
     """Rows that take part in batching: accept and drop rows, with their byte size.
 
     ``size`` is the record size on accept rows and 0 on drops, which count towards the
-    row limit only.
+    row limit only. ``extra`` columns are carried along.
     """
     size = F.when(
         F.col("route") == ACCEPT, C.record_size(F.col("text"), F.col("message_id"), F.col("attributes"))
@@ -62,6 +62,7 @@ def quota_sequence(routed: DataFrame) -> DataFrame:
         size.alias("size"),
         F.col("memory_quota").cast("long").alias("quota"),
         F.col("flow_control").cast("long").alias("limit"),
+        *extra,
     )
 
 
@@ -223,9 +224,44 @@ def batch_by_quota(routed: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> D
     return batched.select("ack_id", *SHARD, "route", "batch_no").unionByName(dead)
 
 
-def batches_of(routed: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+def batches_of(routed: DataFrame, *extra, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Accept and drop rows with ``size``, ``quota``, ``limit``, ``rank`` and ``batch_no``."""
-    return assign_quota_batches(rank_sequence(quota_sequence(routed)), SHARD, chunk_rows)
+    return assign_quota_batches(rank_sequence(quota_sequence(routed, *extra)), SHARD, chunk_rows)
+
+
+def pack_batches(batched: DataFrame) -> DataFrame:
+    """One JSON array per batch of its accepted records' JSON objects, in batch order.
+
+    A batch holds at most ``limit`` rows, so each collected list is bounded.
+    """
+    acc = batched.where(F.col("route") == ACCEPT)
+    packed = acc.groupBy(*SHARD, "batch_no").agg(
+        F.array_sort(F.collect_list(F.struct("rank", "json"))).alias("_items")
+    )
+    return packed.select(
+        *SHARD,
+        "batch_no",
+        F.size("_items").cast("long").alias("n_records"),
+        F.concat(F.lit("["), F.array_join(F.transform("_items", lambda x: x["json"]), ","), F.lit("]")).alias(
+            "records_json"
+        ),
+    )
+
+
+def quota_sweep(routed: DataFrame, quotas: list[int], chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """Batches per subscription under several memory quotas, from one ranking of the rows."""
+    ranked = rank_sequence(quota_sequence(routed))
+    scenarios = ranked.drop("quota").withColumn("quota", F.explode(F.array(*[F.lit(int(q)).cast("long") for q in quotas])))
+    batched = assign_quota_batches(scenarios, [*SHARD, "quota"], chunk_rows)
+    per_batch = batched.groupBy(*SHARD, "quota", "batch_no").agg(
+        F.sum(F.when(F.col("route") == ACCEPT, 1).otherwise(0)).alias("_records"),
+        F.sum("size").cast("long").alias("_bytes"),
+    )
+    return per_batch.groupBy("subscription_id", "quota").agg(
+        F.count(F.lit(1)).alias("batches"),
+        F.avg("_records").alias("mean_records"),
+        F.max("_bytes").cast("long").alias("max_bytes"),
+    )
 
 
 def batch_stats(batched: DataFrame) -> DataFrame:

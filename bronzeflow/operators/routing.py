@@ -60,9 +60,9 @@ def subscription_settings(subscriptions: DataFrame, allowlist: DataFrame) -> Dat
     )
 
 
-def with_settings(deliveries: DataFrame, settings: DataFrame) -> DataFrame:
+def with_settings(deliveries: DataFrame, settings: DataFrame, bound: DataFrame | None = None) -> DataFrame:
     """Deliveries of known subscriptions, with their settings columns (broadcast join)."""
-    return deliveries.join(broadcast_if_small(settings), "subscription_id", "inner")
+    return deliveries.join(broadcast_if_small(settings, bound=bound), "subscription_id", "inner")
 
 
 def mark_listed(df: DataFrame, allowlist: DataFrame, tenant_col: str = "tenant") -> DataFrame:
@@ -73,7 +73,7 @@ def mark_listed(df: DataFrame, allowlist: DataFrame, tenant_col: str = "tenant")
         F.lit(True).alias("_al_listed"),
     )
     joined = df.join(
-        broadcast_if_small(entries),
+        broadcast_if_small(entries, bound=allowlist),
         (F.col("subscription_id") == F.col("_al_sub")) & (F.col(tenant_col) == F.col("_al_tenant")),
         "left",
     )
@@ -121,7 +121,7 @@ def route_deliveries(
     streaming inputs alike.
     """
     settings = subscription_settings(subscriptions, allowlist)
-    df = with_settings(deliveries, settings).withColumn("tenant", C.tenant("attributes"))
+    df = with_settings(deliveries, settings, bound=subscriptions).withColumn("tenant", C.tenant("attributes"))
     df = mark_listed(df, allowlist)
     no_tenant = F.col("filtered") & F.col("tenant").isNull()
     unlisted = F.col("filtered") & ~F.col("listed")
@@ -211,7 +211,27 @@ def filter_tenants_by_table(deliveries: DataFrame, allowlist: DataFrame) -> Data
     entries = allowlist_entries(allowlist).withColumnRenamed("tenant_id", "_al_tenant")
     d = deliveries.withColumn("tenant_id", C.tenant("attributes"))
     cond = (d["subscription_id"] == entries["subscription_id"]) & (d["tenant_id"] == entries["_al_tenant"])
-    return d.join(broadcast_if_small(entries), cond, "left_semi")
+    return d.join(broadcast_if_small(entries, bound=allowlist), cond, "left_semi")
 
 
 RECORD_COLUMNS = schemas.RECORD_COLUMNS
+
+
+def record_json() -> Column:
+    """The bronze record of a routed row as one JSON object text, nulls kept.
+
+    ``data`` is the payload text as a JSON string, ``meta_data`` an object of the
+    attributes, ``publish_time`` the UTC text with offset and ``publish_date`` the day.
+    """
+    return F.to_json(
+        F.struct(
+            F.col("text").alias("data"),
+            F.col("message_id"),
+            F.col("attributes").alias("meta_data"),
+            F.col("topic_id"),
+            F.col("subscription_id"),
+            C.publish_text("publish_time").alias("publish_time"),
+            F.date_format(C.utc_date("publish_time"), "yyyy-MM-dd").alias("publish_date"),
+        ),
+        {"ignoreNullFields": "false"},
+    )

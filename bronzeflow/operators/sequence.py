@@ -64,6 +64,6 @@ def max_before(s: DataFrame, group_cols: list[str], value_col: str, out_col: str
     s = s.withColumn("_local_max", F.max(value_col).over(local))
     stats = _partition_stats(s, group_cols, F.max(value_col).alias("_part_max"))
     before = Window.partitionBy(*group_cols).orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
-    stats = stats.withColumn("_prev_max", F.max("_part_max").over(before)).drop("_part_max")
+    stats = stats.withColumn("_earlier_max", F.max("_part_max").over(before)).drop("_part_max")
     out = _join_stats(s, stats, group_cols)
-    return out.withColumn(out_col, F.greatest("_local_max", "_prev_max")).drop("_local_max", "_prev_max")
+    return out.withColumn(out_col, F.greatest("_local_max", "_earlier_max")).drop("_local_max", "_earlier_max")

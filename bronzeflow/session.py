@@ -55,15 +55,46 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after counting it; larger inputs take a shuffle join."""
-    n = df.count()
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, bound: DataFrame | None = None) -> DataFrame:
+    """Mark ``df`` for broadcast only after counting it; larger inputs take a shuffle join.
+
+    ``bound`` may name a cheaper frame with at least as many rows (the raw table behind
+    a distinct or a filter); it is counted instead. Streaming frames are never hinted.
+    """
+    if df.isStreaming:
+        return df
+    n = _row_count(bound if bound is not None else df)
     if n <= max_rows:
         return F.broadcast(df)
     log.info("not broadcasting a %d-row side (limit %d)", n, max_rows)
     return df
 
 
+_COUNTS: dict[tuple[str, int], int] = {}
+
+
+def _row_count(df: DataFrame) -> int:
+    """Row count of a dimension table, counted once per application and plan."""
+    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash())
+    if key not in _COUNTS:
+        _COUNTS[key] = df.count()
+    return _COUNTS[key]
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input with fewer partitions than cores (a few large, unsplittable files).
+
+    Large inputs already have a partition per file split and are left as they are, so
+    this never adds a shuffle at scale.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -104,3 +135,40 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return [s.getPath().getName() for s in fs.listStatus(p)]
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by executor Python workers.
+
+    When bronzeflow is installed on every node this does nothing. When it runs from a
+    source checkout, the package is zipped once per application and added with
+    ``addPyFile`` (the programmatic form of ``--py-files``), so Arrow UDFs and grouped
+    functions defined here can be unpickled on the executors.
+    """
+    import os
+    import zipfile
+
+    import bronzeflow
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(bronzeflow.__file__))
+    if "site-packages" in pkg_dir or "dist-packages" in pkg_dir:
+        _SHIPPED.add(app)
+        return
+    folder = tempfile.mkdtemp(prefix="bronzeflow-code-")
+    archive = os.path.join(folder, "bronzeflow.zip")
+    base = os.path.dirname(pkg_dir)
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for dirpath, _dirs, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(dirpath, name)
+                    zf.write(full, os.path.relpath(full, base))
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)

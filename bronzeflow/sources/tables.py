@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from bronzeflow import schemas
+from bronzeflow.session import ship_package, spread
 
 DELIVERIES_TABLE = "broker_messages"
 SUBSCRIPTIONS_TABLE = "subscriptions"
@@ -66,9 +67,12 @@ class Tables:
     spark: SparkSession
     root: str
 
+    def __post_init__(self) -> None:
+        ship_package(self.spark)
+
     @property
     def deliveries(self) -> DataFrame:
-        return read_messages(self.spark, self.root)
+        return spread(read_messages(self.spark, self.root))
 
     @property
     def subscriptions(self) -> DataFrame:
