@@ -160,16 +160,16 @@ def assign_quota_batches(ranked: DataFrame, shard_cols: list[str] = SHARD, chunk
     body = normal.withColumn("chunk", F.floor((F.col("rank") - 1) / F.col("_chunk_len")).cast("long")).withColumn(
         "off", F.pmod(F.col("rank") - 1, F.col("_chunk_len"))
     )
+    # The sweep passes "quota" as a shard column too; name each column once.
+    rule_cols = [c for c in ("size", "quota", "limit") if c not in shard_cols]
     halo = body.where((F.col("chunk") > 0) & (F.col("off") < F.col("limit"))).select(
         *shard_cols,
         (F.col("chunk") - 1).alias("chunk"),
         (F.col("off") + F.col("_chunk_len")).alias("off"),
-        "size",
-        "quota",
-        "limit",
+        *rule_cols,
         F.lit(True).alias("halo"),
     )
-    kernel_in = body.select(*shard_cols, "chunk", "off", "size", "quota", "limit", F.lit(False).alias("halo")).unionByName(halo)
+    kernel_in = body.select(*shard_cols, "chunk", "off", *rule_cols, F.lit(False).alias("halo")).unionByName(halo)
 
     group = [*shard_cols, "chunk"]
     shard_names = list(shard_cols)
@@ -201,7 +201,7 @@ def assign_quota_batches(ranked: DataFrame, shard_cols: list[str] = SHARD, chunk
 
     carry = [c for c in body.columns if c not in (*shard_cols, "chunk", "off", "size", "quota", "limit", "_chunk_len")]
     assign_in = (
-        body.select(*shard_cols, "chunk", "off", "size", "quota", "limit", F.lit(False).alias("halo"), *carry)
+        body.select(*shard_cols, "chunk", "off", *rule_cols, F.lit(False).alias("halo"), *carry)
         .unionByName(halo, allowMissingColumns=True)
         .join(starts, group, "inner")
     )

@@ -106,6 +106,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_dir(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
 def read_text_file(spark: SparkSession, path: str) -> str | None:
     """Read a small marker file through the cluster file system, or None if absent."""
     fs, p = _fs(spark, path)

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from bronzeflow import schemas
-from bronzeflow.session import ship_package, spread
+from bronzeflow.session import is_dir, ship_package, spread
 
 DELIVERIES_TABLE = "broker_messages"
 SUBSCRIPTIONS_TABLE = "subscriptions"
@@ -36,16 +36,17 @@ def read_message_stream(
     The schema is declared, so an empty source still starts. New files dropped into the
     table's folder are picked up by later micro-batches. ``max_files_per_trigger`` or
     ``max_bytes_per_trigger`` bound the input of one micro-batch (whole files are taken).
+    The table may be a folder of files (as written by Spark) or a single file in ``root``.
     """
-    reader = (
-        spark.readStream.schema(schemas.DELIVERY)
-        .option("pathGlobFilter", f"{DELIVERIES_TABLE}*.parquet")
-    )
+    reader = spark.readStream.schema(schemas.DELIVERY)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     if max_bytes_per_trigger is not None:
         reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
-    return reader.parquet(root)
+    table = _table_path(root, DELIVERIES_TABLE)
+    if is_dir(spark, table):
+        return reader.parquet(table)
+    return reader.option("pathGlobFilter", f"{DELIVERIES_TABLE}.parquet").parquet(root)
 
 
 def read_subscriptions(spark: SparkSession, root: str) -> DataFrame:
