@@ -17,6 +17,7 @@ import logging
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from bronzeflow import schemas
 from bronzeflow.functions import udfs
@@ -48,6 +49,12 @@ CSV_OPTIONS = {
     "timestampFormat": TIMESTAMP_FORMAT,
 }
 
+# Reading: a null is written as an empty unquoted field and an empty string as "". The
+# reader maps unquoted empties to its null value and quoted ones to "", then turns
+# anything equal to the null value into null; a null value no text can hold keeps ""
+# an empty string.
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000null\u0000"}
+
 
 class UnknownOutputFormat(ValueError):
     """A subscription names an output format no sink writes."""
@@ -151,7 +158,12 @@ def read_json(spark: SparkSession, path: str, schema=schemas.RECORD) -> DataFram
 
 
 def read_csv(spark: SparkSession, path: str, schema=schemas.CSV_RECORD) -> DataFrame:
-    return _in_order(spark.read.schema(schema).options(**CSV_OPTIONS).csv(path), schema)
+    """A CSV sink read back. CSV columns are matched by position, so the schema given to
+    the reader lists the file's columns first and the folder columns after them."""
+    in_file = [f for f in schema.fields if f.name not in LAYOUT]
+    folders = [f for f in schema.fields if f.name in LAYOUT]
+    read_schema = StructType(in_file + folders)
+    return _in_order(spark.read.schema(read_schema).options(**CSV_READ_OPTIONS).csv(path), schema)
 
 
 def read_table(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bronzeflow import schemas
 from bronzeflow.operators import routing as R
-from bronzeflow.session import path_exists, run_folder
+from bronzeflow.session import list_files, path_exists, run_folder
 from bronzeflow.sinks import files as S
 from bronzeflow.sources import Tables
 
@@ -55,9 +55,14 @@ class Landing:
 
 
 def guard_sink(spark: SparkSession, landing: Landing) -> None:
-    """Refuse to start a new checkpoint on a sink that already holds committed batches."""
-    used = path_exists(spark, f"{landing.sink}/_spark_metadata")
-    resumed = path_exists(spark, f"{landing.checkpoint}/offsets")
+    """Refuse to start a new checkpoint on a sink that already holds committed batches.
+
+    The sink's log folder appears when a query starts; only entries in it mean batches
+    were committed. Offsets are logged before a batch writes, so any checkpoint that
+    wrote to this sink has offsets of its own.
+    """
+    used = bool(_log_entries(spark, f"{landing.sink}/_spark_metadata"))
+    resumed = bool(_log_entries(spark, f"{landing.checkpoint}/offsets"))
     if used and not resumed:
         raise SinkInUse(
             f"{landing.sink} already holds batches of another checkpoint; "
@@ -65,6 +70,11 @@ def guard_sink(spark: SparkSession, landing: Landing) -> None:
         )
 
 
+def _log_entries(spark: SparkSession, folder: str) -> list[str]:
+    """Batch entries of a streaming log folder (names like ``0`` or ``9.compact``)."""
+    return [n for n in list_files(spark, folder) if n.split(".")[0].isdigit()]
+
+
 # ---------------------------------------------------------------- the routed stream
 
 

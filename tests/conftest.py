@@ -32,3 +32,15 @@ def data_root():
 @pytest.fixture(scope="session")
 def sf001(data_root):
     return os.path.join(data_root, "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_root(data_root):
+    """Small tables with nulls, repeated rows and repeated keys."""
+    return os.path.join(data_root, "odd")
+
+
+@pytest.fixture
+def scratch():
+    """A fresh folder for one test's sinks and tables."""
+    return tempfile.mkdtemp(prefix="run-")
