@@ -74,3 +74,22 @@ def drop_redeliveries(spark: SparkSession, root: str) -> DataFrame:
     acc = R.route_deliveries(t.deliveries, t.subscriptions, t.allowlist).where(F.col("route") == R.ACCEPT)
     rows = acc.select(*audit.KEY, "ack_id", "received_at", "publish_time", F.col("text").alias("data"))
     return audit.drop_redeliveries(rows, keep=["ack_id", "received_at", "publish_time", "data"])
+
+
+# Reference SQL (DuckDB dialect) over the older sink's table, as tests of these audits.
+
+DUPLICATE_LANDINGS_SQL = """
+SELECT topic_id, subscription_id, message_id, COUNT(*) AS copies, COUNT(DISTINCT file_path) AS files,
+       MIN(file_path) AS first_file, MAX(file_path) AS last_file,
+       (COUNT(DISTINCT data) = 1 AND COUNT(data) = COUNT(*)) OR COUNT(data) = 0 AS same_data
+FROM landed_records WHERE message_id IS NOT NULL
+GROUP BY ALL HAVING COUNT(*) >= 2
+"""
+
+LEGACY_NULL_RECORDS_SQL = """
+SELECT file_path,
+       COUNT(*) FILTER (WHERE data IS NULL AND message_id IS NULL AND meta_data IS NULL AND topic_id IS NULL
+                        AND subscription_id IS NULL AND publish_time IS NULL AND publish_date IS NULL) AS null_records,
+       COUNT(*) AS rows
+FROM landed_records GROUP BY ALL HAVING null_records > 0
+"""

@@ -262,3 +262,11 @@ def union_outputs(spark: SparkSession, root: str) -> DataFrame:
         "meta_data", "publish_time", "publish_date",
     ]
     return legacy.unionByName(current, allowMissingColumns=True).select(*cols)
+
+
+# Reference SQL (DuckDB dialect): the bounded read returns every stored row unchanged.
+READ_MESSAGES_SQL = """
+SELECT ack_id, message_id, subscription_id, publish_time, received_at, delivery_attempt, ordering_key,
+       attributes, data
+FROM broker_messages
+"""

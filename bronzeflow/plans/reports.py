@@ -135,3 +135,73 @@ def daily_tenant_payload_totals(spark: SparkSession, root: str, field: str = "k"
         F.sum("value").cast("long").alias("sum_k"),
         F.sum(F.when(F.col("value").isNull(), 1).otherwise(0)).cast("long").alias("n_without_k"),
     )
+
+
+# Reference SQL (DuckDB dialect) stating what some of these reports return, over views
+# named after the input tables. Tests compare the Spark jobs with them.
+
+TENANT_DAILY_VOLUME_SQL = """
+SELECT subscription_id,
+       CAST(timezone('UTC', publish_time) AS DATE) AS publish_date,
+       attributes['tenantId'] AS tenant_id,
+       COUNT(*) AS deliveries,
+       COUNT(DISTINCT message_id) AS messages,
+       SUM(COALESCE(octet_length(data), 0)) AS bytes
+FROM broker_messages
+GROUP BY ALL
+"""
+
+LATE_ARRIVALS_SQL = """
+WITH d AS (
+  SELECT subscription_id, message_id,
+         CAST(timezone('UTC', publish_time) AS DATE) AS publish_date,
+         (epoch_us(received_at) - epoch_us(publish_time)) / 1e6 AS delay_s
+  FROM broker_messages
+)
+SELECT subscription_id, publish_date, COUNT(*) AS late, COUNT(DISTINCT message_id) AS late_messages,
+       MAX(delay_s) AS max_delay_s
+FROM d WHERE delay_s > 3600
+GROUP BY ALL
+"""
+
+HOT_ORDERING_KEYS_SQL = """
+WITH k AS (
+  SELECT ordering_key, COUNT(*) AS deliveries FROM broker_messages
+  WHERE ordering_key IS NOT NULL AND ordering_key <> '' GROUP BY ALL
+), ranked AS (
+  SELECT CAST(ROW_NUMBER() OVER (ORDER BY deliveries DESC, ordering_key ASC) AS INTEGER) AS rank,
+         ordering_key, deliveries,
+         deliveries / (SELECT COUNT(*) FROM broker_messages) AS share
+  FROM k
+)
+SELECT * FROM ranked WHERE rank <= 10
+"""
+
+ATTRIBUTE_KEY_PROFILE_SQL = """
+WITH e AS (
+  SELECT subscription_id, unnest(map_keys(attributes)) AS attr_key, unnest(map_values(attributes)) AS v
+  FROM broker_messages WHERE attributes IS NOT NULL
+)
+SELECT subscription_id, attr_key, COUNT(*) AS deliveries,
+       COUNT(*) FILTER (WHERE v IS NULL) AS null_values,
+       COUNT(DISTINCT v) AS distinct_values,
+       CAST(MAX(length(v)) AS INTEGER) AS max_chars
+FROM e GROUP BY ALL
+"""
+
+REDELIVERY_STATS_SQL = """
+WITH m AS (
+  SELECT subscription_id, message_id, COUNT(*) AS n,
+         (epoch_us(MAX(received_at)) - epoch_us(MIN(received_at))) / 1e6 AS gap_s
+  FROM broker_messages GROUP BY ALL
+), s AS (
+  SELECT subscription_id, COUNT(*) AS deliveries, CAST(MAX(delivery_attempt) AS INTEGER) AS max_attempt
+  FROM broker_messages GROUP BY ALL
+)
+SELECT s.subscription_id, s.deliveries, COUNT(*) AS messages,
+       COUNT(*) FILTER (WHERE n >= 2) AS redelivered,
+       MAX(n) AS max_deliveries, s.max_attempt,
+       AVG(gap_s) FILTER (WHERE n >= 2) AS mean_gap_s
+FROM s JOIN m USING (subscription_id)
+GROUP BY s.subscription_id, s.deliveries, s.max_attempt
+"""

@@ -156,3 +156,12 @@ def unzip_with_sql(spark: SparkSession, root: str) -> DataFrame:
         )
         """
     )
+
+
+# Reference SQL (DuckDB dialect) of the allow-list filter, as a test of the semi join.
+FILTER_TENANTS_BY_TABLE_SQL = """
+SELECT ack_id, message_id, subscription_id, attributes['tenantId'] AS tenant_id
+FROM broker_messages d
+WHERE EXISTS (SELECT 1 FROM tenant_allowlist a
+              WHERE a.subscription_id = d.subscription_id AND a.tenant_id = d.attributes['tenantId'])
+"""

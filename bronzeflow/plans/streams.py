@@ -135,3 +135,11 @@ def stream_only_dropped(spark: SparkSession, root: str) -> DataFrame:
     I.drain(I.land_routed(spark, root, landing, where=only))
     I.drain(I.land_routed(spark, root, landing, where=only))
     return I.read_routed(spark, landing)
+
+
+# Reference SQL (DuckDB dialect) of the final hourly throughput, whatever the stream split.
+SUBSCRIPTION_HOURLY_THROUGHPUT_SQL = """
+SELECT subscription_id, date_trunc('hour', timezone('UTC', received_at)) AS hour, COUNT(*) AS deliveries,
+       SUM(COALESCE(octet_length(data), 0)) AS bytes, COUNT(*) / 3600.0 AS per_second
+FROM broker_messages GROUP BY ALL
+"""
