@@ -65,12 +65,16 @@ def landed_not_expected(expected: DataFrame, landed: DataFrame, routed: DataFram
 
 
 def landing_reconciliation(expected: DataFrame, landed: DataFrame) -> DataFrame:
+    """Expected and landed keys meet in one full outer join on the message key; both
+    per-day sides are aggregated from that one join, so the routed input is computed
+    and shuffled once."""
     exp = expected.select(*KEY, C.utc_date("publish_time").alias("publish_date"), F.lit(True).alias("_exp"))
     lan = landed.select(
         *KEY, C.utc_date("landed_publish_time").alias("_landed_date"), "rows", F.lit(True).alias("_lan")
     )
+    both = exp.join(lan, KEY, "full")
     exp_side = (
-        exp.join(lan.select(*KEY, "_lan"), KEY, "left")
+        both.where(F.col("_exp"))
         .groupBy("subscription_id", "publish_date")
         .agg(
             F.count(F.lit(1)).alias("expected"),
@@ -78,7 +82,7 @@ def landing_reconciliation(expected: DataFrame, landed: DataFrame) -> DataFrame:
         )
     )
     lan_side = (
-        lan.join(exp.select(*KEY, "_exp"), KEY, "left")
+        both.where(F.col("_lan"))
         .groupBy("subscription_id", F.col("_landed_date").alias("publish_date"))
         .agg(
             F.count(F.lit(1)).alias("landed"),
