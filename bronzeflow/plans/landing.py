@@ -172,7 +172,7 @@ def rate_limited_ingest(
     spark: SparkSession,
     root: str,
     max_files: int | None = DEFAULT_MAX_FILES_PER_TRIGGER,
-    max_bytes: str | int | None = None,
+    max_bytes: int | None = None,
 ) -> DataFrame:
     """The routed ingest with a bound on input files (or bytes) per micro-batch."""
     landing = I.Landing.fresh(spark, "rate_limited")

@@ -29,7 +29,7 @@ def read_message_stream(
     spark: SparkSession,
     root: str,
     max_files_per_trigger: int | None = None,
-    max_bytes_per_trigger: str | int | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
     """The delivery table as an unbounded stream.
 
@@ -42,7 +42,7 @@ def read_message_stream(
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     if max_bytes_per_trigger is not None:
-        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
+        reader = reader.option("maxBytesPerTrigger", int(max_bytes_per_trigger))
     table = _table_path(root, DELIVERIES_TABLE)
     if is_dir(spark, table):
         return reader.parquet(table)

@@ -83,7 +83,7 @@ def routed_stream(
     root: str,
     subscription_ids: list[str] | None = None,
     max_files_per_trigger: int | None = None,
-    max_bytes_per_trigger: str | int | None = None,
+    max_bytes_per_trigger: int | None = None,
     where=None,
 ) -> DataFrame:
     """Deliveries read as a stream and routed; optionally only some subscriptions.
@@ -199,7 +199,7 @@ def land_routed(
     root: str,
     landing: Landing,
     max_files_per_trigger: int | None = None,
-    max_bytes_per_trigger: str | int | None = None,
+    max_bytes_per_trigger: int | None = None,
     where=None,
     trigger: dict | None = None,
 ) -> StreamingQuery:

@@ -113,3 +113,12 @@ def test_only_dropped_stream_lands_nothing(spark, root, scratch):
     q2 = I.land_routed(spark, root, land, where=only)
     I.drain(q2)
     assert all(p["numInputRows"] == 0 for p in q2.recentProgress)
+
+
+def test_byte_bound_takes_whole_files(spark, root, scratch):
+    land = I.Landing.below(scratch)
+    q = I.land_routed(spark, root, land, max_bytes_per_trigger=1)
+    I.drain(q)
+    taking = [p for p in q.recentProgress if p["numInputRows"] > 0]
+    assert len(taking) == 5  # a file larger than the bound is still taken whole, one per batch
+    assert bag(I.read_routed(spark, land)) == bag(batch_routed_records(spark, root))
