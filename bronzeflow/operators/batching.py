@@ -32,7 +32,7 @@ from pyspark.sql import types as T
 from bronzeflow.functions import columns as C
 from bronzeflow.operators.routing import ACCEPT, DEADLETTER
 from bronzeflow.operators.sequence import rank_in_groups, sort_globally
-from bronzeflow.session import broadcast_if_small
+from bronzeflow.session import broadcast_if_small, cut_lineage
 
 SHARD = ["topic_id", "subscription_id", "publish_date"]
 ORDER = ["publish_time", "message_id", "received_at", "ack_id"]
@@ -67,10 +67,22 @@ def quota_sequence(routed: DataFrame, *extra) -> DataFrame:
 
 
 def rank_sequence(seq: DataFrame, shard_cols: list[str] = SHARD) -> DataFrame:
-    """Add ``rank``: 1-based position of each row in its shard's order."""
+    """Add ``rank``: 1-based position of each row in its shard's order.
+
+    The range sort reads its input twice (a sampling job for the bounds, then the
+    shuffle), so an input that decodes payloads in Python is materialised first, in
+    its narrow batching shape, and the decoding runs once.
+    """
+    if _runs_python(seq):
+        seq = cut_lineage(seq)
     return rank_in_groups(sort_globally(seq, shard_cols, ORDER), shard_cols).drop("_pos", "_part")
 
 
+def _runs_python(df: DataFrame) -> bool:
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    return "ArrowEvalPython" in plan or "BatchEvalPython" in plan
+
+
 def _next_starts(sizes: np.ndarray, quota: int, limit: int, n: int) -> np.ndarray:
     """For a batch starting at each of the first ``n`` rows, the row that starts the next one.
 
