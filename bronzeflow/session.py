@@ -126,10 +126,15 @@ def read_text_file(spark: SparkSession, path: str) -> str | None:
 
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
     """Create a small marker file through the cluster file system."""
+    write_bytes_file(spark, path, text.encode("utf-8"))
+
+
+def write_bytes_file(spark: SparkSession, path: str, data: bytes) -> None:
+    """Create a small file through the cluster file system."""
     fs, p = _fs(spark, path)
     out = fs.create(p, True)
     try:
-        out.write(bytearray(text.encode("utf-8")))
+        out.write(bytearray(data))
     finally:
         out.close()
 
@@ -149,10 +154,12 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable by executor Python workers.
 
     When bronzeflow is installed on every node this does nothing. When it runs from a
-    source checkout, the package is zipped once per application and added with
-    ``addPyFile`` (the programmatic form of ``--py-files``), so Arrow UDFs and grouped
-    functions defined here can be unpickled on the executors.
+    source checkout, the package is zipped in memory once per application, written below
+    the shared checkpoint root and added with ``addPyFile`` (the programmatic form of
+    ``--py-files``), so Arrow UDFs and grouped functions defined here can be unpickled on
+    the executors.
     """
+    import io
     import os
     import zipfile
 
@@ -166,14 +173,15 @@ def ship_package(spark: SparkSession) -> None:
     if "site-packages" in pkg_dir or "dist-packages" in pkg_dir:
         _SHIPPED.add(app)
         return
-    folder = tempfile.mkdtemp(prefix="bronzeflow-code-")
-    archive = os.path.join(folder, "bronzeflow.zip")
+    buf = io.BytesIO()
     base = os.path.dirname(pkg_dir)
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
         for dirpath, _dirs, files in os.walk(pkg_dir):
-            for name in files:
+            for name in sorted(files):
                 if name.endswith(".py") or name.endswith(".sql"):
                     full = os.path.join(dirpath, name)
                     zf.write(full, os.path.relpath(full, base))
-    sc.addPyFile(archive)
+    target = f"{run_folder(spark, 'code')}/bronzeflow.zip"
+    write_bytes_file(spark, target, buf.getvalue())
+    sc.addPyFile(target)
     _SHIPPED.add(app)
