@@ -145,6 +145,11 @@ def payload_size_quantiles(deliveries: DataFrame, subscriptions: DataFrame) -> D
 
 
 def event_type_mix(deliveries: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """Distinct messages per topic and event type, and their share of the topic.
+
+    Each message key counts once; when its deliveries disagree on the event type (one of
+    them without attributes, say), the greatest non-null value is taken.
+    """
     from bronzeflow.session import broadcast_if_small
 
     topics = broadcast_if_small(subscriptions.select("subscription_id", "topic_id"))

@@ -205,3 +205,29 @@ SELECT s.subscription_id, s.deliveries, COUNT(*) AS messages,
 FROM s JOIN m USING (subscription_id)
 GROUP BY s.subscription_id, s.deliveries, s.max_attempt
 """
+
+EVENT_TYPE_MIX_SQL = """
+WITH m AS (
+  SELECT s.topic_id, d.message_id, MAX(d.attributes['eventType']) AS event_type
+  FROM broker_messages d JOIN subscriptions s USING (subscription_id)
+  GROUP BY ALL
+), t AS (
+  SELECT topic_id, COUNT(DISTINCT message_id) AS n FROM m GROUP BY ALL
+)
+SELECT m.topic_id, m.event_type, COUNT(DISTINCT m.message_id) AS messages,
+       COUNT(DISTINCT m.message_id) / ANY_VALUE(t.n) AS share
+FROM m JOIN t USING (topic_id)
+GROUP BY m.topic_id, m.event_type
+"""
+
+ORDERING_KEY_ORDER_BREAKS_SQL = """
+WITH d AS (
+  SELECT subscription_id, ordering_key, publish_time,
+         MAX(publish_time) OVER (PARTITION BY subscription_id, ordering_key ORDER BY received_at, ack_id
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS earlier_max
+  FROM broker_messages WHERE ordering_key IS NOT NULL AND ordering_key <> ''
+)
+SELECT subscription_id, ordering_key, COUNT(*) AS deliveries,
+       COUNT(*) FILTER (WHERE earlier_max > publish_time) AS breaks
+FROM d GROUP BY ALL
+"""

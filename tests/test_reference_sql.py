@@ -16,6 +16,8 @@ CASES = {
     "hot_ordering_keys": (reports.hot_ordering_keys, reports.HOT_ORDERING_KEYS_SQL),
     "attribute_key_profile": (reports.attribute_key_profile, reports.ATTRIBUTE_KEY_PROFILE_SQL),
     "redelivery_stats": (reports.redelivery_stats, reports.REDELIVERY_STATS_SQL),
+    "event_type_mix": (reports.event_type_mix, reports.EVENT_TYPE_MIX_SQL),
+    "ordering_key_order_breaks": (reports.ordering_key_order_breaks, reports.ORDERING_KEY_ORDER_BREAKS_SQL),
     "duplicate_landings": (audits.duplicate_landings, audits.DUPLICATE_LANDINGS_SQL),
     "legacy_null_records": (audits.legacy_null_records, audits.LEGACY_NULL_RECORDS_SQL),
     "filter_tenants_by_table": (routing.filter_tenants_by_table, routing.FILTER_TENANTS_BY_TABLE_SQL),
