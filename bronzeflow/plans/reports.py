@@ -123,11 +123,10 @@ def daily_tenant_payload_totals(spark: SparkSession, root: str, field: str = "k"
     )
     deliveries = t.deliveries.join(broadcast_if_small(zipped_listed), "subscription_id", "left_semi")
     r = R.route_deliveries(deliveries, t.subscriptions, t.allowlist).where(F.col("route") == R.ACCEPT)
-    firsts = audit.drop_redeliveries(
-        r.select(*audit.KEY, "received_at", "ack_id", "publish_time", "tenant", "text"),
-        keep=["publish_time", "tenant", "text"],
-    )
-    valued = profiles.payload_field(firsts, field)
+    # The field is read before redeliveries are removed, so the dedupe shuffles a number
+    # per delivery instead of the payload text.
+    valued = profiles.payload_field(r, field).select(*audit.KEY, "received_at", "ack_id", "publish_time", "tenant", "value")
+    valued = audit.drop_redeliveries(valued, keep=["publish_time", "tenant", "value"])
     return valued.groupBy(
         "subscription_id", C.utc_date("publish_time").alias("publish_date"), F.col("tenant").alias("tenant_id")
     ).agg(
