@@ -15,8 +15,6 @@ from bronzeflow.functions import columns as C
 from bronzeflow.functions import udfs
 from bronzeflow.operators.routing import ACCEPT, DEADLETTER
 
-# Relative standard deviation asked of HyperLogLog++ distinct estimates.
-DISTINCT_RSD = 0.01
 # Accuracy of percentile_approx: rank error at most 1/ACCURACY of the row count.
 QUANTILE_ACCURACY = 10_000
 
@@ -113,9 +111,20 @@ def hot_ordering_keys(deliveries: DataFrame, k: int = 10) -> DataFrame:
 
 
 def approx_distinct_tenants(deliveries: DataFrame) -> DataFrame:
-    return deliveries.groupBy("subscription_id", C.utc_date("publish_time").alias("publish_date")).agg(
-        F.count(F.lit(1)).alias("deliveries"),
-        F.approx_count_distinct(C.tenant("attributes"), DISTINCT_RSD).cast("double").alias("tenants_est"),
+    """Deliveries and distinct tenant values per subscription and day.
+
+    Counted exactly in two map-side combined steps: distinct (subscription, day, tenant)
+    first, then one count per subscription and day. A sketch (HyperLogLog) misses its
+    relative error bound on small groups, where register collisions cost a whole
+    tenant; the distinct triples are few next to the deliveries, so the exact count
+    shuffles little more than a sketch would.
+    """
+    per_tenant = deliveries.groupBy(
+        "subscription_id", C.utc_date("publish_time").alias("publish_date"), C.tenant("attributes").alias("_tenant")
+    ).agg(F.count(F.lit(1)).alias("_n"))
+    return per_tenant.groupBy("subscription_id", "publish_date").agg(
+        F.sum("_n").cast("long").alias("deliveries"),
+        F.count("_tenant").cast("double").alias("tenants_est"),
     )
 
 
