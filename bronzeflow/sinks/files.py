@@ -39,7 +39,8 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 JSON_OPTIONS = {"ignoreNullFields": "false", "encoding": "UTF-8", "timestampFormat": TIMESTAMP_FORMAT}
 
 # CSV options: header row, RFC 4180 quoting (a quote inside a value is doubled), and
-# multi-line values, so commas, quotes and line breaks read back unchanged.
+# multi-line values, so commas, quotes and line breaks read back unchanged. The writer
+# trims white space around values unless told not to; payloads keep theirs.
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -47,6 +48,8 @@ CSV_OPTIONS = {
     "multiLine": "true",
     "encoding": "UTF-8",
     "timestampFormat": TIMESTAMP_FORMAT,
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 # Reading: a null is written as an empty unquoted field and an empty string as "". The

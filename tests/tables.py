@@ -63,6 +63,7 @@ def deliveries() -> list[tuple]:
         # csv-sub: commas, quotes and line breaks must survive the file
         ("c01", "o01", "csv-sub", ts(2, 8), ts(2, 8, 1), 1, None, {"tenantId": "t-1", "a": 'x,"y"'}, b'{"v": "1,2\\n3"}'),
         ("c02", "o02", "csv-sub", ts(2, 9), ts(2, 9, 1), 1, None, {"tenantId": "t-2"}, b"{}"),
+        ("c04", "o04", "csv-sub", ts(2, 9), ts(2, 9, 3), 1, None, {"tenantId": "t-1"}, b'  {"v": 1}\n'),
         ("c03", "o03", "csv-sub", ts(2, 9), ts(2, 9, 2), 1, None, {"tenantId": "t-1"}, b"\xc3\x28"),
         # table-sub
         ("d01", "p01", "table-sub", ts(2, 10), ts(2, 10, 1), 1, None, {"tenantId": "t-3"}, b'{"a": {"b": [1, null]}, "a2": null, "a": 5}'),

@@ -26,6 +26,7 @@ EXPECTED = {
     "c01": ("accept", None),
     "c02": ("drop", None),
     "c03": ("deadletter", "bad_utf8"),
+    "c04": ("accept", None),
     "d01": ("accept", None),
     "d02": ("accept", None),
 }
@@ -61,12 +62,12 @@ def test_routing_adds_no_shuffle_of_deliveries(spark, root):
 
 def test_filter_tenants_list_is_exact(spark, root):
     got = sorted(r.ack_id for r in plans.filter_tenants(spark, root, ["t-1", ""]).collect())
-    assert got == ["a01", "a02", "a05", "a06", "a07", "a09", "c01", "c03", "e01"]
+    assert got == ["a01", "a02", "a05", "a06", "a07", "a09", "c01", "c03", "c04", "e01"]
 
 
 def test_filter_tenants_by_table(spark, root):
     got = sorted(r.ack_id for r in plans.filter_tenants_by_table(spark, root).collect())
-    assert got == ["a01", "a02", "a05", "a06", "a07", "a09", "c01", "c03"]
+    assert got == ["a01", "a02", "a05", "a06", "a07", "a09", "c01", "c03", "c04"]
 
 
 def test_odd_tables_route_every_known_delivery_once(spark, odd_root):
