@@ -9,6 +9,7 @@ from bronzeflow import schemas
 from bronzeflow.operators import routing as R
 from bronzeflow.plans import landing, streams
 from bronzeflow.plans.routing import routed
+from bronzeflow.sinks import files as S
 from tests.helpers import bag
 
 
@@ -84,3 +85,46 @@ def test_dedupe_ingest_keeps_every_message(spark, folder):
 
 def test_only_dropped_lands_nothing(spark, folder):
     assert streams.stream_only_dropped(spark, folder).count() == 0
+
+
+def test_layout_manifest_and_cap(spark, folder):
+    acc = records(spark, folder)
+    want = {(r.topic_id, r.subscription_id, r.publish_date): r["count"] for r in acc.groupBy(*S.LAYOUT).count().collect()}
+    layout = {(r.topic_id, r.subscription_id, r.publish_date): r.records for r in landing.partitioned_layout(spark, folder).collect()}
+    assert layout == want
+    manifest = landing.output_manifest(spark, folder).collect()
+    per_folder = {}
+    for r in manifest:
+        assert f"topic_id={r.topic_id}/subscription_id={r.subscription_id}/publish_date={r.publish_date}/" in r.file_path
+        per_folder[(r.topic_id, r.subscription_id, r.publish_date)] = per_folder.get((r.topic_id, r.subscription_id, r.publish_date), 0) + r.records
+    assert per_folder == want and len({r.file_path for r in manifest}) == len(manifest)
+    capped = landing.bounded_files(spark, folder, max_records=7).collect()
+    assert all(1 <= r.records <= 7 for r in capped)
+    assert sum(r.records for r in capped) == acc.count()
+
+
+def test_batch_writers(spark, folder):
+    acc = records(spark, folder)
+    assert bag(landing.write_json(spark, folder)) == bag(acc)
+    table = landing.append_table(spark, folder)
+    plain = R.accepted_records(routed(spark, folder).where(~F.col("decompress")))
+    assert bag(table.drop("data_map")) == bag(plain)
+    decoded = landing.append_decoded_table(spark, folder)
+    zipped = R.accepted_records(routed(spark, folder).where(F.col("decompress")))
+    assert bag(decoded.drop("data_map")) == bag(zipped)
+    csv = landing.write_csv(spark, folder)
+    routed_csv = R.bronze_records(routed(spark, folder).where(F.col("output_format") == "csv"))
+    expected = routed_csv.select(
+        "data", "message_id", F.to_json("meta_data").alias("meta_data_json"), "topic_id", "subscription_id",
+        "publish_time", "publish_date", "route", "reason", F.base64("raw_data").alias("raw_base64"),
+    )
+    assert bag(csv) == bag(expected)
+
+
+def test_union_keeps_both_sources(spark, folder):
+    got = landing.union_outputs(spark, folder)
+    counts = {r.source: r["count"] for r in got.groupBy("source").count().collect()}
+    legacy = spark.read.parquet(os.path.join(folder, "landed_records.parquet")).where("message_id is not null")
+    assert counts["current"] == records(spark, folder, "json").count()
+    assert counts["legacy"] == legacy.count()
+    assert got.where("source = 'current' and (file_path is not null or error is not null)").count() == 0
