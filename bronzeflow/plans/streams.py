@@ -143,3 +143,22 @@ SELECT subscription_id, date_trunc('hour', timezone('UTC', received_at)) AS hour
        SUM(COALESCE(octet_length(data), 0)) AS bytes, COUNT(*) / 3600.0 AS per_second
 FROM broker_messages GROUP BY ALL
 """
+
+
+BATCH_METRICS_SCHEMA = (
+    "batch_id bigint, input_rows bigint, landed bigint, accepted bigint, dead_letters bigint, "
+    "data_bytes bigint, duration_ms bigint"
+)
+
+
+def stream_batch_metrics(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
+    """What each micro-batch of the routed ingest took and landed, as the ingest reports it.
+
+    Per batch: input rows, landed rows (accept and dead letters), accepted rows, dead
+    letters, payload bytes landed and the batch's run time. The counts come from the
+    write itself; the table has one row per micro-batch.
+    """
+    landing = I.Landing.fresh(spark, "batch_metrics")
+    q = I.land_routed(spark, root, landing, max_files_per_trigger=max_files)
+    I.drain(q)
+    return spark.createDataFrame(I.batch_metrics(q), BATCH_METRICS_SCHEMA)

@@ -194,6 +194,25 @@ def read_landing(spark: SparkSession, landing: Landing) -> DataFrame:
 ROUTED_PARTITIONS = ["route", *S.LAYOUT]
 
 
+BATCH_METRICS = "batch_metrics"
+
+
+def observed(records: DataFrame) -> DataFrame:
+    """Count each micro-batch's landed rows by route as it is written.
+
+    The counts are computed on the executors with the write itself (``observe``) and
+    reported with the batch's progress under :data:`BATCH_METRICS`.
+    """
+    route = F.col("route")
+    return records.observe(
+        BATCH_METRICS,
+        F.count(F.lit(1)).alias("landed"),
+        F.sum((route == R.ACCEPT).cast("long")).alias("accepted"),
+        F.sum((route == R.DEADLETTER).cast("long")).alias("dead_letters"),
+        F.sum(F.coalesce(F.octet_length("data"), F.lit(0))).alias("data_bytes"),
+    )
+
+
 def land_routed(
     spark: SparkSession,
     root: str,
@@ -206,10 +225,30 @@ def land_routed(
     """Accepted records and dead letters of all subscriptions into one sink.
 
     Partitioned by route first, so dead letters sit in their own quarantine folders, yet
-    both routes of a micro-batch are committed by the same log entry.
+    both routes of a micro-batch are committed by the same log entry. Each batch's
+    landed rows are counted by route (:func:`observed`).
     """
     routed = routed_stream(spark, root, None, max_files_per_trigger, max_bytes_per_trigger, where)
-    return start_file_sink(routed_stream_records(routed), landing, ROUTED_PARTITIONS, trigger)
+    return start_file_sink(observed(routed_stream_records(routed)), landing, ROUTED_PARTITIONS, trigger)
+
+
+def batch_metrics(query: StreamingQuery) -> list[dict]:
+    """One entry per micro-batch the query ran in this session, from its progress."""
+    out = []
+    for p in query.recentProgress:
+        m = (p.get("observedMetrics") or {}).get(BATCH_METRICS)
+        out.append(
+            {
+                "batch_id": p["batchId"],
+                "input_rows": p["numInputRows"],
+                "landed": None if m is None else m["landed"],
+                "accepted": None if m is None else m["accepted"],
+                "dead_letters": None if m is None else m["dead_letters"],
+                "data_bytes": None if m is None else m["data_bytes"],
+                "duration_ms": (p.get("durationMs") or {}).get("triggerExecution"),
+            }
+        )
+    return out
 
 
 def read_routed(spark: SparkSession, landing: Landing) -> DataFrame:

@@ -122,3 +122,12 @@ def test_byte_bound_takes_whole_files(spark, root, scratch):
     taking = [p for p in q.recentProgress if p["numInputRows"] > 0]
     assert len(taking) == 5  # a file larger than the bound is still taken whole, one per batch
     assert bag(I.read_routed(spark, land)) == bag(batch_routed_records(spark, root))
+
+
+def test_batch_metrics_add_up(spark, root):
+    rows = streams.stream_batch_metrics(spark, root, max_files=1).collect()
+    assert len([r for r in rows if r.input_rows > 0]) == 5
+    want = batch_routed_records(spark, root)
+    assert sum(r.landed for r in rows if r.landed is not None) == want.count()
+    assert sum(r.accepted for r in rows if r.accepted is not None) == want.where("route = 'accept'").count()
+    assert sum(r.input_rows for r in rows) == spark.read.parquet(os.path.join(root, "broker_messages.parquet")).count()
