@@ -6,6 +6,8 @@ import posixpath
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from bronzeflow import schemas
 from bronzeflow.session import is_dir, ship_package, spread
@@ -30,6 +32,7 @@ def read_message_stream(
     root: str,
     max_files_per_trigger: int | None = None,
     max_bytes_per_trigger: int | None = None,
+    subscription_id: str | None = None,
 ) -> DataFrame:
     """The delivery table as an unbounded stream.
 
@@ -37,16 +40,37 @@ def read_message_stream(
     table's folder are picked up by later micro-batches. ``max_files_per_trigger`` or
     ``max_bytes_per_trigger`` bound the input of one micro-batch (whole files are taken).
     The table may be a folder of files (as written by Spark) or a single file in ``root``.
+
+    With ``subscription_id``, only that subscription's deliveries are returned. When the
+    table is laid out in ``subscription_id=<id>`` folders, the stream lists and reads that
+    folder alone, so one ingest per subscription does not scan the whole table each.
     """
-    reader = spark.readStream.schema(schemas.DELIVERY)
+    reader = spark.readStream
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     if max_bytes_per_trigger is not None:
         reader = reader.option("maxBytesPerTrigger", int(max_bytes_per_trigger))
     table = _table_path(root, DELIVERIES_TABLE)
+    if subscription_id is not None:
+        own = f"{table}/subscription_id={escape_path_name(subscription_id)}"
+        if is_dir(spark, own):
+            in_folder = T.StructType([f for f in schemas.DELIVERY.fields if f.name != "subscription_id"])
+            stream = reader.schema(in_folder).parquet(own).withColumn("subscription_id", F.lit(subscription_id))
+            return stream.select(*schemas.DELIVERY.fieldNames())
+    reader = reader.schema(schemas.DELIVERY)
     if is_dir(spark, table):
-        return reader.parquet(table)
-    return reader.option("pathGlobFilter", f"{DELIVERIES_TABLE}.parquet").parquet(root)
+        stream = reader.parquet(table)
+    else:
+        stream = reader.option("pathGlobFilter", f"{DELIVERIES_TABLE}.parquet").parquet(root)
+    if subscription_id is not None:
+        stream = stream.where(F.col("subscription_id") == subscription_id)
+    return stream
+
+
+def escape_path_name(value: str) -> str:
+    """A partition value as Spark writes it in a folder name (Hive-style escaping)."""
+    special = set('"#%\'*/:=?\\\x7f{[]^') | {chr(c) for c in range(0x20)}
+    return "".join(f"%{ord(ch):02X}" if ch in special else ch for ch in value)
 
 
 def read_subscriptions(spark: SparkSession, root: str) -> DataFrame:

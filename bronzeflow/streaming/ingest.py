@@ -92,8 +92,11 @@ def routed_stream(
     so that it reaches the file scan.
     """
     t = Tables(spark, root)
+    single = subscription_ids[0] if subscription_ids is not None and len(subscription_ids) == 1 else None
     stream = t.delivery_stream(
-        max_files_per_trigger=max_files_per_trigger, max_bytes_per_trigger=max_bytes_per_trigger
+        max_files_per_trigger=max_files_per_trigger,
+        max_bytes_per_trigger=max_bytes_per_trigger,
+        subscription_id=single,
     )
     subs = t.subscriptions
     if subscription_ids is not None:

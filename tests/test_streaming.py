@@ -131,3 +131,21 @@ def test_batch_metrics_add_up(spark, root):
     assert sum(r.landed for r in rows if r.landed is not None) == want.count()
     assert sum(r.accepted for r in rows if r.accepted is not None) == want.where("route = 'accept'").count()
     assert sum(r.input_rows for r in rows) == spark.read.parquet(os.path.join(root, "broker_messages.parquet")).count()
+
+
+def test_one_subscription_reads_its_own_folder(spark, scratch):
+    # Deliveries laid out in subscription_id=<id> folders, as a large table would be.
+    root = os.path.join(scratch, "partitioned")
+    write_tables(spark, root, files=2)
+    other = os.path.join(scratch, "partitioned_root")
+    spark.read.parquet(os.path.join(root, "broker_messages.parquet")).write.partitionBy("subscription_id").parquet(
+        os.path.join(other, "broker_messages.parquet")
+    )
+    for name in ("subscriptions.parquet", "tenant_allowlist.parquet"):
+        spark.read.parquet(os.path.join(root, name)).write.parquet(os.path.join(other, name))
+    stream = I.routed_stream(spark, other, ["zip-sub"])
+    plan = stream._jdf.queryExecution().logical().toString()
+    assert "subscription_id=zip-sub" in plan
+    got = landing.ingest(spark, other, subscription="zip-sub", landing_root=os.path.join(scratch, "land"))
+    want = R.accepted_records(routed(spark, root)).where(F.col("subscription_id") == "zip-sub")
+    assert bag(got) == bag(want)
