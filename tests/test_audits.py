@@ -1,12 +1,15 @@
 """Landing audits against a plain-Python comparison of routed keys and landed rows."""
 
+import ast
 import datetime as dt
+import json
 import os
 from collections import defaultdict
 
 import pyarrow.parquet as pq
 import pytest
 
+from bronzeflow.functions import codec
 from bronzeflow.plans import audits
 from bronzeflow.plans.routing import routed
 
@@ -109,3 +112,59 @@ def test_dedupe_landed(spark, case):
         )
     assert set(got) == set(want)
     assert all(got[k] in want[k] for k in want)
+
+
+def test_unlanded_by_hour(spark, case):
+    folder, _, expected, landed, _ = case
+    want = defaultdict(lambda: [0, 0])
+    for k, v in expected.items():
+        t = min(d.publish_time for d in v)
+        w = want[(k[1], t.replace(minute=0, second=0, microsecond=0))]
+        w[1] += 1
+        w[0] += k not in landed
+    want = {k: (m, e, m / e) for k, (m, e) in want.items() if m}
+    got = {(r.subscription_id, r.hour): (r.missing, r.expected, r.share) for r in audits.unlanded_by_hour(spark, folder).collect()}
+    assert got == want
+
+
+def canonical(text):
+    """JSON text by parsed value; other text as it is."""
+    if text is None:
+        return None
+    try:
+        return ("json", json.dumps(codec.parse_json(text), sort_keys=True))
+    except ValueError:
+        return ("text", text)
+
+
+def test_legacy_landing_repair(spark, case):
+    folder, _, _, _, landed_rows = case
+    decompress = {s["subscription_id"]: s["decompress"] for s in pq.read_table(os.path.join(folder, "subscriptions.parquet")).to_pylist()}
+    want = []
+    for r in landed_rows:
+        if r["message_id"] is None:
+            continue
+        text, error = None, None
+        if r["data"] is not None:
+            try:
+                value = ast.literal_eval(r["data"])
+            except (ValueError, SyntaxError):
+                value, error = None, "bad_literal"
+            if error is None and isinstance(value, bytes):
+                if decompress.get(r["subscription_id"]):
+                    text, error = codec.unzip_json_text(value)
+                else:
+                    try:
+                        text = value.decode("utf-8")
+                    except UnicodeDecodeError:
+                        error = "bad_utf8"
+            elif error is None:
+                text = json.dumps(value)
+        t = parse_time(r["publish_time"])
+        parsed = canonical(text)
+        want.append((r["file_path"], r["message_id"], parsed, error, t, None if t is None else t.date()))
+    got = []
+    for r in audits.legacy_landing_repair(spark, folder).collect():
+        parsed = canonical(r.data)
+        got.append((r.file_path, r.message_id, parsed, r.error, r.publish_time, r.publish_date))
+    assert sorted(got, key=repr) == sorted(want, key=repr)
