@@ -14,11 +14,14 @@ yet it is computed in parallel and exactly:
 * one task per chunk works out, for each possible first batch start inside the chunk
   (there are at most ``limit``), where the first start of the next chunk falls and how
   many batches begin in between;
-* one small task per shard chains those tables from the shard's first row, giving the
-  true first start of every chunk;
+* the tables of each run of ``chain_group`` consecutive chunks are composed into one,
+  one small task per shard chains the run tables from the shard's first row, and each
+  run is walked from its entry, giving the true first start of every chunk;
 * one task per chunk then numbers its rows.
 
-No task holds more than ``chunk_rows + limit`` rows, however large a shard is.
+No task holds more than ``chunk_rows + limit`` rows of a shard, nor more than
+``chain_group`` (or chunks / ``chain_group``) transition tables of ``limit`` rows each,
+however large a shard is.
 """
 
 from __future__ import annotations
@@ -40,6 +43,11 @@ ORDER = ["publish_time", "message_id", "received_at", "ack_id"]
 # Rows per chunk of a shard handled by one task.
 DEFAULT_CHUNK_ROWS = 1_000_000
 
+# Chunks whose transition tables are composed by one task before chaining a shard; a
+# task then holds at most this many chunk tables, and the shard-level chain one table
+# per run of this many chunks.
+DEFAULT_CHAIN_GROUP = 256
+
 
 def quota_sequence(routed: DataFrame, *extra) -> DataFrame:
     """Rows that take part in batching: accept and drop rows, with their byte size.
@@ -119,27 +127,63 @@ def _transitions(group: list[str], key, pdf: pd.DataFrame) -> pd.DataFrame:
             steps[i] = steps[j] + 1
     e = min(limit, n)
     out = {name: [value] * e for name, value in zip(group, key)}
-    out.update(entry=list(range(e)), exit=exits[:e], steps=steps[:e], body=[n] * e)
+    out.update(entry=list(range(e)), exit=exits[:e], steps=steps[:e], body=[n] * e, limit=[limit] * e)
     return pd.DataFrame(out)
 
 
-def _chain(shard_cols: list[str], key, pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values(["chunk", "entry"], kind="stable")
+def _walk(cols: list[str], key, chunks: pd.DataFrame, start: int, before: int) -> pd.DataFrame:
+    """Each chunk's first batch start and the batches begun before it, chained in order."""
     rows = []
-    start, before = 0, 0
-    for chunk, part in pdf.groupby("chunk", sort=True):
+    for chunk, part in chunks.sort_values(["chunk", "entry"], kind="stable").groupby("chunk", sort=True):
         rows.append((chunk, start, before))
         n = int(part["body"].iloc[0])
         if start < n:
-            entries = part["entry"].to_numpy()
-            if start >= len(entries):
+            if start >= len(part):
                 raise ValueError("batch start beyond the chunk's entry table; chunk smaller than the row limit")
             before += int(part["steps"].to_numpy()[start])
             start = int(part["exit"].to_numpy()[start])
         else:
             start -= n
     out = pd.DataFrame(rows, columns=["chunk", "start", "before"])
-    for name, value in zip(shard_cols, key):
+    for name, value in zip(cols, key):
+        out[name] = value
+    return out
+
+
+def _compose(cols: list[str], key, chunks: pd.DataFrame) -> pd.DataFrame:
+    """One transition table for a run of consecutive chunks: for every possible entry
+    (0 .. limit-1) into the first, the entry into the chunk after the last and the
+    batches begun on the way."""
+    limit = int(chunks["limit"].iloc[0])
+    cur = np.arange(limit, dtype=np.int64)
+    steps = np.zeros(limit, dtype=np.int64)
+    for _chunk, part in chunks.sort_values(["chunk", "entry"], kind="stable").groupby("chunk", sort=True):
+        n = int(part["body"].iloc[0])
+        exits = part["exit"].to_numpy(dtype=np.int64)
+        counts = part["steps"].to_numpy(dtype=np.int64)
+        inside = cur < n
+        if (cur[inside] >= len(exits)).any():
+            raise ValueError("batch start beyond the chunk's entry table; chunk smaller than the row limit")
+        idx = cur[inside]
+        steps[inside] += counts[idx]
+        cur = np.where(inside, 0, cur - n)
+        cur[inside] = exits[idx]
+    out = pd.DataFrame({"entry": np.arange(limit, dtype=np.int64), "exit": cur, "steps": steps})
+    for name, value in zip(cols, key):
+        out[name] = value
+    return out
+
+
+def _chain_groups(cols: list[str], key, groups: pd.DataFrame) -> pd.DataFrame:
+    """Each chunk group's entry and the batches begun before it, from the shard's start."""
+    rows = []
+    start, before = 0, 0
+    for group, part in groups.sort_values(["group", "entry"], kind="stable").groupby("group", sort=True):
+        rows.append((group, start, before))
+        before += int(part["steps"].to_numpy()[start])
+        start = int(part["exit"].to_numpy()[start])
+    out = pd.DataFrame(rows, columns=["group", "g_start", "g_before"])
+    for name, value in zip(cols, key):
         out[name] = value
     return out
 
@@ -157,7 +201,53 @@ def _assign(pdf: pd.DataFrame) -> pd.DataFrame:
     return body
 
 
-def assign_quota_batches(ranked: DataFrame, shard_cols: list[str] = SHARD, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+def _chain_in_two_levels(trans: DataFrame, shard_cols: list[str], shard_fields, chain_group: int) -> DataFrame:
+    """Chunk starts of shards with many chunks, without one task holding a whole shard's
+    tables: runs of ``chain_group`` chunks are composed into one table each, those are
+    chained per shard, and each run is then walked from its known entry."""
+    shard_names = list(shard_cols)
+    grouped = [*shard_names, "group"]
+    long_f = T.LongType()
+
+    def compose(key, pdf):
+        return _compose(grouped, key, pdf)
+
+    def chain_groups(key, pdf):
+        return _chain_groups(shard_names, key, pdf)
+
+    def walk(key, pdf):
+        return _walk(grouped, key, pdf, int(pdf["g_start"].iloc[0]), int(pdf["g_before"].iloc[0]))
+
+    runs = trans.withColumn("group", F.floor(F.col("chunk") / F.lit(int(chain_group))).cast("long"))
+    composed = runs.groupBy(*grouped).applyInPandas(
+        compose,
+        T.StructType(
+            [T.StructField("entry", long_f), T.StructField("exit", long_f), T.StructField("steps", long_f)]
+            + shard_fields
+            + [T.StructField("group", long_f)]
+        ),
+    )
+    group_starts = composed.groupBy(*shard_cols).applyInPandas(
+        chain_groups,
+        T.StructType(
+            [T.StructField("group", long_f), T.StructField("g_start", long_f), T.StructField("g_before", long_f)]
+            + shard_fields
+        ),
+    )
+    chain_schema = T.StructType(
+        [T.StructField("chunk", long_f), T.StructField("start", long_f), T.StructField("before", long_f)]
+        + shard_fields
+        + [T.StructField("group", long_f)]
+    )
+    return runs.join(group_starts, grouped, "inner").groupBy(*grouped).applyInPandas(walk, chain_schema).drop("group")
+
+
+def assign_quota_batches(
+    ranked: DataFrame,
+    shard_cols: list[str] = SHARD,
+    chunk_rows: int = DEFAULT_CHUNK_ROWS,
+    chain_group: int = DEFAULT_CHAIN_GROUP,
+) -> DataFrame:
     """Number the batches of every shard by the byte-quota and row-limit rule.
 
     ``ranked`` needs ``rank``, ``size``, ``quota`` and ``limit`` plus the shard columns.
@@ -195,21 +285,30 @@ def assign_quota_batches(ranked: DataFrame, shard_cols: list[str] = SHARD, chunk
             T.StructField("exit", T.LongType()),
             T.StructField("steps", T.LongType()),
             T.StructField("body", T.LongType()),
+            T.StructField("limit", T.LongType()),
         ]
     )
 
     def transitions(key, pdf):
         return _transitions(group, key, pdf)
 
-    def chain(key, pdf):
-        return _chain(shard_names, key, pdf)
-
     trans = kernel_in.groupBy(*group).applyInPandas(transitions, trans_schema)
-    chain_schema = T.StructType(
-        [T.StructField("chunk", T.LongType()), T.StructField("start", T.LongType()), T.StructField("before", T.LongType())]
-        + shard_fields
-    )
-    starts = trans.groupBy(*shard_cols).applyInPandas(chain, chain_schema)
+    long_f = T.LongType()
+    most_chunks = normal.agg(F.max(F.ceil(F.col("rank") / F.col("_chunk_len")))).first()[0] or 0
+    if most_chunks <= chain_group:
+        # Every shard has at most ``chain_group`` chunks: one task per shard chains them.
+        def walk_shard(key, pdf):
+            return _walk(shard_names, key, pdf, 0, 0)
+
+        starts = trans.groupBy(*shard_cols).applyInPandas(
+            walk_shard,
+            T.StructType(
+                [T.StructField("chunk", long_f), T.StructField("start", long_f), T.StructField("before", long_f)]
+                + shard_fields
+            ),
+        )
+    else:
+        starts = _chain_in_two_levels(trans, shard_cols, shard_fields, chain_group)
 
     carry = [c for c in body.columns if c not in (*shard_cols, "chunk", "off", "size", "quota", "limit", "_chunk_len")]
     assign_in = (

@@ -59,8 +59,8 @@ def _frame(spark, shards):
     return spark.createDataFrame(data, schema)
 
 
-@pytest.mark.parametrize("chunk_rows", [3, 7, 1000])
-def test_quota_batches_match_sequential_model(spark, chunk_rows):
+@pytest.mark.parametrize("chunk_rows,chain_group", [(3, 1), (3, 2), (7, 3), (7, 256), (1000, 256)])
+def test_quota_batches_match_sequential_model(spark, chunk_rows, chain_group):
     rng = random.Random(7)
     shards = [(q, l, r) for q, l, r, _ in GOLDEN]
     for _ in range(6):
@@ -70,7 +70,7 @@ def test_quota_batches_match_sequential_model(spark, chunk_rows):
         shards.append((quota, limit, rows))
     df = _frame(spark, shards)
     ranked = batching.rank_sequence(df)
-    got = batching.assign_quota_batches(ranked, batching.SHARD, chunk_rows=chunk_rows)
+    got = batching.assign_quota_batches(ranked, batching.SHARD, chunk_rows=chunk_rows, chain_group=chain_group)
     by_shard = {}
     for r in got.select("subscription_id", "ack_id", "batch_no").collect():
         by_shard.setdefault(r.subscription_id, {})[r.ack_id] = r.batch_no
