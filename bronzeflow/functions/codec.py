@@ -11,6 +11,7 @@ import ast
 import io
 import json
 import math
+import struct
 import zipfile
 import zlib
 
@@ -54,6 +55,72 @@ def is_json(text: str) -> bool:
     return True
 
 
+# ZIP record layouts (little endian): end of central directory, central directory
+# entry, local file header; and their signatures.
+_END = struct.Struct("<4s4H2LH")
+_CENTRAL = struct.Struct("<4s4B4HL2L5H2L")
+_LOCAL = struct.Struct("<4s2B4HL2L2H")
+_END_SIG, _CENTRAL_SIG, _LOCAL_SIG, _END64_LOCATOR_SIG = b"PK\x05\x06", b"PK\x01\x02", b"PK\x03\x04", b"PK\x06\x07"
+_STORED, _DEFLATED = 0, 8
+# Flag bits that need the general reader: encrypted, patched data, strong encryption.
+_SPECIAL_FLAGS = 0x01 | 0x20 | 0x40
+_UTF8_NAME = 0x800
+_MAX_EXTRACT_VERSION = 63
+
+
+def _plain_member(data: bytes, max_member_bytes: int) -> bytes | None:
+    """The member of a plain one-member archive, read directly; None to use ``zipfile``.
+
+    Plain means: no archive comment, no ZIP64 records, exactly one central directory
+    entry without extra fields, stored or deflated, not encrypted, its local header
+    agreeing with the directory, and the inflated bytes matching size and CRC. For such
+    an archive ``zipfile`` reads the same bytes; anything else is left to it, so errors
+    are always named the way ``zipfile`` raises them.
+    """
+    n = len(data)
+    if n < _END.size + _CENTRAL.size + _LOCAL.size:
+        return None
+    sig, disk, cd_disk, on_disk, entries, cd_size, cd_off, comment = _END.unpack_from(data, n - _END.size)
+    if sig != _END_SIG or comment or disk or cd_disk or on_disk != 1 or entries != 1:
+        return None
+    if data[n - _END.size - 20 : n - _END.size - 16] == _END64_LOCATOR_SIG or cd_off + cd_size != n - _END.size:
+        return None
+    (sig, _made, _system, version, _reserved, flags, method, _time, _date, crc, packed, size,
+     name_len, extra_len, comment_len, _disk, _iattr, _eattr, offset) = _CENTRAL.unpack_from(data, cd_off)
+    if sig != _CENTRAL_SIG or extra_len or _CENTRAL.size + name_len + comment_len != cd_size:
+        return None
+    if flags & _SPECIAL_FLAGS or method not in (_STORED, _DEFLATED) or version > _MAX_EXTRACT_VERSION:
+        return None
+    if size > max_member_bytes or offset + _LOCAL.size > cd_off:
+        return None
+    name = data[cd_off + _CENTRAL.size : cd_off + _CENTRAL.size + name_len]
+    if flags & _UTF8_NAME:
+        try:
+            name.decode("utf-8")
+        except UnicodeDecodeError:
+            return None
+    lsig, _v, _s, lflags, _m, _t, _d, _c, _p, _u, lname_len, lextra_len = _LOCAL.unpack_from(data, offset)
+    start = offset + _LOCAL.size + lname_len + lextra_len
+    if lsig != _LOCAL_SIG or lflags != flags or data[offset + _LOCAL.size : offset + _LOCAL.size + lname_len] != name:
+        return None
+    if start + packed > cd_off:
+        return None
+    body = data[start : start + packed]
+    if method == _STORED:
+        raw = body if packed == size else None
+    else:
+        try:
+            inflater = zlib.decompressobj(-15)
+            raw = inflater.decompress(body) + inflater.flush()
+        except zlib.error:
+            return None
+        if not inflater.eof or inflater.unused_data:
+            return None
+    if raw is None or len(raw) != size or zlib.crc32(raw) != crc:
+        return None
+    return raw
+
+
 def unzip_json_text(data: bytes | None, max_member_bytes: int = DEFAULT_MAX_MEMBER_BYTES):
     """Unzip a payload: ``(text, error)``.
 
@@ -64,6 +131,14 @@ def unzip_json_text(data: bytes | None, max_member_bytes: int = DEFAULT_MAX_MEMB
         return None, None
     if len(data) == 0:
         return "[]", None
+    raw = _plain_member(data, max_member_bytes)
+    if raw is None:
+        return _unzip_general(data, max_member_bytes)
+    return _json_text(raw)
+
+
+def _unzip_general(data: bytes, max_member_bytes: int):
+    """Any archive ``zipfile`` can open, with its errors mapped to decode error names."""
     try:
         with zipfile.ZipFile(io.BytesIO(data)) as archive:
             members = archive.infolist()
@@ -78,6 +153,10 @@ def unzip_json_text(data: bytes | None, max_member_bytes: int = DEFAULT_MAX_MEMB
                     return None, TOO_LARGE
     except (zipfile.BadZipFile, zlib.error, EOFError, NotImplementedError, RuntimeError, ValueError, OSError):
         return None, BAD_ZIP
+    return _json_text(raw)
+
+
+def _json_text(raw: bytes):
     try:
         text = raw.decode("utf-8")
     except UnicodeDecodeError:

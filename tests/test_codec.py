@@ -53,3 +53,60 @@ def test_int_field_statuses():
     }
     for text, want in cases.items():
         assert codec.json_int_field(text, "k") == want, text
+
+
+def _archives():
+    """Archives of many shapes; payload texts are made up for the test."""
+    texts = ['{"k": 1}', '[1, 2, 3]', '{"a": "é", "b": null}', "{nope", "", '"' + "x" * 300 + '"']
+    out = []
+    for i, text in enumerate(texts):
+        for method in (zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED):
+            buf = io.BytesIO()
+            with zipfile.ZipFile(buf, "w", method) as zf:
+                zf.writestr("data.json", text.encode("utf-8"))
+            out.append(buf.getvalue())
+        buf = io.BytesIO()
+        with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+            zf.comment = b"archive comment"
+            info = zipfile.ZipInfo("naïve.json")
+            info.extra = b"\x99\x99\x02\x00ab"
+            zf.writestr(info, text.encode("utf-8"))
+            zf.writestr("second.json", b"{}")
+        out.append(buf.getvalue())
+        buf = io.BytesIO()
+        with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED, allowZip64=True) as zf:
+            with zf.open("big.json", "w", force_zip64=True) as member:
+                member.write(text.encode("utf-8"))
+        out.append(buf.getvalue())
+    out.append(codec.zip_json_text('{"k": 2}'))
+    return out
+
+
+def test_plain_archive_reader_agrees_with_zipfile():
+    import random
+
+    rng = random.Random(11)
+    cases = []
+    for blob in _archives():
+        cases.append(blob)
+        for _ in range(150):
+            b = bytearray(blob)
+            kind = rng.randrange(4)
+            if kind == 0:
+                for _ in range(rng.randint(1, 3)):
+                    b[rng.randrange(len(b))] = rng.randrange(256)
+            elif kind == 1:
+                b = b[: rng.randrange(len(b))]
+            elif kind == 2:
+                b = b + bytes(rng.randrange(256) for _ in range(rng.randint(1, 8)))
+            else:
+                b = bytes(rng.randrange(256) for _ in range(rng.randint(1, 8))) + b
+            cases.append(bytes(b))
+    fast = 0
+    for data in cases:
+        if not data:
+            continue
+        for limit in (codec.DEFAULT_MAX_MEMBER_BYTES, 50):
+            assert codec.unzip_json_text(data, limit) == codec._unzip_general(data, limit), data
+            fast += codec._plain_member(data, limit) is not None
+    assert fast > 100  # the direct reader handles the common archives
