@@ -386,13 +386,18 @@ def batch_stats(batched: DataFrame) -> DataFrame:
 
 
 def flush_reasons(batched: DataFrame) -> DataFrame:
-    per_batch = batched.groupBy(*SHARD, "batch_no").agg(
-        F.sum("size").cast("long").alias("closing_bytes"),
-        F.count(F.lit(1)).alias("closing_count"),
-        F.first("quota").alias("_quota"),
+    # One row per batch, used twice below: materialised once so the batching plan runs
+    # once. The shard's last batch then joins back without a count up front; adaptive
+    # execution broadcasts it when its measured size is small.
+    per_batch = cut_lineage(
+        batched.groupBy(*SHARD, "batch_no").agg(
+            F.sum("size").cast("long").alias("closing_bytes"),
+            F.count(F.lit(1)).alias("closing_count"),
+            F.first("quota").alias("_quota"),
+        )
     )
     last = per_batch.groupBy(*SHARD).agg(F.max("batch_no").alias("_last"))
-    joined = per_batch.join(broadcast_if_small(last), SHARD)
+    joined = per_batch.join(last, SHARD)
     reason = (
         F.when(F.col("batch_no") == F.col("_last"), F.lit("end"))
         .when(F.col("closing_bytes") >= F.col("_quota"), F.lit("quota"))
