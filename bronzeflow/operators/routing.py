@@ -60,9 +60,14 @@ def subscription_settings(subscriptions: DataFrame, allowlist: DataFrame) -> Dat
     )
 
 
-def with_settings(deliveries: DataFrame, settings: DataFrame, bound: DataFrame | None = None) -> DataFrame:
-    """Deliveries of known subscriptions, with their settings columns (broadcast join)."""
-    return deliveries.join(broadcast_if_small(settings, bound=bound), "subscription_id", "inner")
+def with_settings(
+    deliveries: DataFrame, settings: DataFrame, bound: DataFrame | None = None, how: str = "inner"
+) -> DataFrame:
+    """Deliveries of known subscriptions, with their settings columns (broadcast join).
+
+    ``how="left"`` keeps deliveries of unknown subscriptions with null settings.
+    """
+    return deliveries.join(broadcast_if_small(settings, bound=bound), "subscription_id", how)
 
 
 def mark_listed(df: DataFrame, allowlist: DataFrame, tenant_col: str = "tenant") -> DataFrame:
@@ -113,15 +118,23 @@ def route_deliveries(
     subscriptions: DataFrame,
     allowlist: DataFrame,
     max_member_bytes: int | None = None,
+    keep_unknown: bool = False,
 ) -> DataFrame:
     """Route every delivery of a known subscription.
 
     Returns the delivery columns plus the subscription's settings, ``tenant``, ``route``,
     ``reason`` (dead letters only) and ``text``, the decoded payload. Works on batch and
-    streaming inputs alike.
+    streaming inputs alike. With ``keep_unknown`` deliveries of unknown subscriptions are
+    kept too, undecoded, with ``known`` false and null settings, route and reason.
     """
     settings = subscription_settings(subscriptions, allowlist)
-    df = with_settings(deliveries, settings, bound=subscriptions).withColumn("tenant", C.tenant("attributes"))
+    if keep_unknown:
+        settings = settings.withColumn("known", F.lit(True))
+        df = with_settings(deliveries, settings, bound=subscriptions, how="left")
+        df = df.withColumn("known", F.coalesce(F.col("known"), F.lit(False)))
+    else:
+        df = with_settings(deliveries, settings, bound=subscriptions)
+    df = df.withColumn("tenant", C.tenant("attributes"))
     df = mark_listed(df, allowlist)
     no_tenant = F.col("filtered") & F.col("tenant").isNull()
     unlisted = F.col("filtered") & ~F.col("listed")
@@ -138,6 +151,9 @@ def route_deliveries(
         .when(unlisted, F.lit(None).cast("string"))
         .otherwise(F.col("error"))
     )
+    if keep_unknown:
+        route = F.when(F.col("known"), route)
+        reason = F.when(F.col("known"), reason)
     return df.withColumn("route", route).withColumn("reason", reason).drop("error", "listed")
 
 
@@ -167,6 +183,57 @@ def bronze_records(routed: DataFrame) -> DataFrame:
     )
 
 
+def held_deliveries(records: DataFrame) -> DataFrame:
+    """The dead letters among routed records, rebuilt as deliveries from their raw bytes.
+
+    A routed sink keeps only the record, so receipt time, attempt and ordering key come
+    back null (routing reads none of them); ``previous_reason`` is why each was held.
+    """
+    ack = F.col("ack_id") if "ack_id" in records.columns else F.lit(None).cast("string")
+    return records.where(F.col("route") == F.lit(DEADLETTER)).select(
+        ack.alias("ack_id"),
+        "message_id",
+        "subscription_id",
+        "publish_time",
+        F.lit(None).cast("timestamp").alias("received_at"),
+        F.lit(None).cast("int").alias("delivery_attempt"),
+        F.lit(None).cast("string").alias("ordering_key"),
+        F.col("meta_data").alias("attributes"),
+        F.col("raw_data").alias("data"),
+        F.col("reason").alias("previous_reason"),
+    )
+
+
+def replay_deadletters(
+    records: DataFrame,
+    subscriptions: DataFrame,
+    allowlist: DataFrame,
+    max_member_bytes: int | None = None,
+) -> DataFrame:
+    """Route the dead letters of routed records again under the given settings.
+
+    Run after a subscription's settings or allow-list change: each held delivery gets the
+    route and reason it would get today, so the ones now accepted can be landed and the
+    rest stay held. Dead letters of a subscription that is no longer configured cannot
+    be routed; they are kept as dead letters with their previous reason, never dropped.
+    Only the held rows are decoded again; no shuffle is added.
+    """
+    replayed = route_deliveries(held_deliveries(records), subscriptions, allowlist, max_member_bytes, keep_unknown=True)
+    known = F.col("known")
+    return (
+        replayed.withColumn("route", F.when(known, F.col("route")).otherwise(F.lit(DEADLETTER)))
+        .withColumn("reason", F.when(known, F.col("reason")).otherwise(F.col("previous_reason")))
+        .drop("known")
+    )
+
+
+def replay_labels(replayed: DataFrame) -> DataFrame:
+    """Per replayed dead letter: its key, why it was held and its route now."""
+    return replayed.select(
+        "ack_id", "message_id", "subscription_id", "publish_time", "previous_reason", "route", "reason"
+    )
+
+
 def accepted_records(routed: DataFrame, *extra: str) -> DataFrame:
     """The seven-field bronze record of every accepted delivery (plus ``extra`` columns)."""
     return routed.where(F.col("route") == F.lit(ACCEPT)).select(

@@ -39,6 +39,23 @@ def build_bronze(spark: SparkSession, root: str) -> DataFrame:
     return R.bronze_records(routed(spark, root))
 
 
+def deadletter_replay(spark: SparkSession, root: str) -> DataFrame:
+    """The dead letters of routing the delivery table, routed again from their raw bytes
+    under the current settings and allow-list: why each was held and its route now."""
+    t = Tables(spark, root)
+    held = R.bronze_records(R.route_deliveries(t.deliveries, t.subscriptions, t.allowlist))
+    return R.replay_labels(R.replay_deadletters(held, t.subscriptions, t.allowlist))
+
+
+def replay_landed_deadletters(
+    spark: SparkSession, root: str, records: DataFrame, max_member_bytes: int | None = None
+) -> DataFrame:
+    """Routed records of a landed sink's dead letters under the current settings: the
+    accepted ones to land, the rest to keep held."""
+    t = Tables(spark, root)
+    return R.bronze_records(R.replay_deadletters(records, t.subscriptions, t.allowlist, max_member_bytes))
+
+
 def to_envelope(spark: SparkSession, root: str) -> DataFrame:
     """Every delivery in the seven-field record, without routing or unzipping."""
     t = Tables(spark, root)
