@@ -10,10 +10,10 @@ from __future__ import annotations
 import ast
 import io
 import json
-import math
-import struct
+import re
+import sys
 import zipfile
-import zlib
+from decimal import Decimal, InvalidOperation
 
 # Largest unzipped payload member accepted; larger ones are dead-lettered as too_large.
 DEFAULT_MAX_MEMBER_BYTES = 16 * 1024 * 1024
@@ -34,17 +34,63 @@ _INT64_MIN = -(2**63)
 _INT64_MAX = 2**63 - 1
 
 
-def parse_json(text: str):
+def parse_json(text: str, parse_float=None):
     """Parse one JSON value.
 
     Surrounding white space, repeated member names (the last wins) and the tokens NaN,
-    Infinity and -Infinity are accepted; empty text and a byte-order mark are not.
-    Raises ValueError when ``text`` is not exactly one JSON value.
+    Infinity and -Infinity are accepted; empty text and a byte-order mark are not. Numbers
+    may have any number of digits. Raises ValueError when ``text`` is not exactly one JSON
+    value, and RecursionError when a valid one is nested too deep to be held.
     """
+    sys.set_int_max_str_digits(0)
     try:
-        return json.loads(text)
-    except RecursionError as exc:
-        raise ValueError("nesting too deep") from exc
+        return json.loads(text, parse_float=parse_float)
+    except RecursionError:
+        check_nesting(text)
+        raise
+
+
+_TOKEN = re.compile(r'[ \t\n\r]*(?:([\[\]{},:])|("(?:[^"\\\x00-\x1f]|\\.)*+")|([^\s\[\]{},:"]+))')
+
+
+def check_nesting(text: str) -> str:
+    """Check JSON text of any depth, one token at a time; its type, ``array`` or ``object``.
+
+    Raises ValueError when ``text`` is not exactly one JSON value.
+    """
+    opened: list[str] = []
+    wanted, at, end = "value", 0, len(text.rstrip(" \t\n\r"))
+    while at < end:
+        token = _TOKEN.match(text, at)
+        if not token or wanted == "end":
+            raise ValueError(f"unexpected text at {at}")
+        at = token.end()
+        mark, string, other = token.groups()
+        if mark in ("[", "{") and wanted in ("value", "value or ]"):
+            opened.append(mark)
+            wanted = "value or ]" if mark == "[" else "name or }"
+            continue
+        if string and wanted in ("name", "name or }"):
+            json.loads(string)
+            wanted = ":"
+            continue
+        if mark == ":" and wanted == ":":
+            wanted = "value"
+            continue
+        if mark == "," and wanted == "more":
+            wanted = "value" if opened[-1] == "[" else "name"
+            continue
+        if mark in ("]", "}"):
+            if wanted not in ("more", f"value or {mark}", f"name or {mark}") or opened.pop() + mark not in ("[]", "{}"):
+                raise ValueError(f"unexpected {mark} at {at}")
+        elif (string or other) and wanted in ("value", "value or ]"):
+            json.loads(string or other)
+        else:
+            raise ValueError(f"unexpected text at {at}")
+        wanted = "more" if opened else "end"
+    if wanted != "end":
+        raise ValueError("text ends too soon")
+    return "array" if text.lstrip()[0] == "[" else "object"
 
 
 def is_json(text: str) -> bool:
@@ -52,75 +98,11 @@ def is_json(text: str) -> bool:
         parse_json(text)
     except ValueError:
         return False
+    except RecursionError:
+        return True
     return True
 
 
-# ZIP record layouts (little endian): end of central directory, central directory
-# entry, local file header; and their signatures.
-_END = struct.Struct("<4s4H2LH")
-_CENTRAL = struct.Struct("<4s4B4HL2L5H2L")
-_LOCAL = struct.Struct("<4s2B4HL2L2H")
-_END_SIG, _CENTRAL_SIG, _LOCAL_SIG, _END64_LOCATOR_SIG = b"PK\x05\x06", b"PK\x01\x02", b"PK\x03\x04", b"PK\x06\x07"
-_STORED, _DEFLATED = 0, 8
-# Flag bits that need the general reader: encrypted, patched data, strong encryption.
-_SPECIAL_FLAGS = 0x01 | 0x20 | 0x40
-_UTF8_NAME = 0x800
-_MAX_EXTRACT_VERSION = 63
-
-
-def _plain_member(data: bytes, max_member_bytes: int) -> bytes | None:
-    """The member of a plain one-member archive, read directly; None to use ``zipfile``.
-
-    Plain means: no archive comment, no ZIP64 records, exactly one central directory
-    entry without extra fields, stored or deflated, not encrypted, its local header
-    agreeing with the directory, and the inflated bytes matching size and CRC. For such
-    an archive ``zipfile`` reads the same bytes; anything else is left to it, so errors
-    are always named the way ``zipfile`` raises them.
-    """
-    n = len(data)
-    if n < _END.size + _CENTRAL.size + _LOCAL.size:
-        return None
-    sig, disk, cd_disk, on_disk, entries, cd_size, cd_off, comment = _END.unpack_from(data, n - _END.size)
-    if sig != _END_SIG or comment or disk or cd_disk or on_disk != 1 or entries != 1:
-        return None
-    if data[n - _END.size - 20 : n - _END.size - 16] == _END64_LOCATOR_SIG or cd_off + cd_size != n - _END.size:
-        return None
-    (sig, _made, _system, version, _reserved, flags, method, _time, _date, crc, packed, size,
-     name_len, extra_len, comment_len, _disk, _iattr, _eattr, offset) = _CENTRAL.unpack_from(data, cd_off)
-    if sig != _CENTRAL_SIG or extra_len or _CENTRAL.size + name_len + comment_len != cd_size:
-        return None
-    if flags & _SPECIAL_FLAGS or method not in (_STORED, _DEFLATED) or version > _MAX_EXTRACT_VERSION:
-        return None
-    if size > max_member_bytes or offset + _LOCAL.size > cd_off:
-        return None
-    name = data[cd_off + _CENTRAL.size : cd_off + _CENTRAL.size + name_len]
-    if flags & _UTF8_NAME:
-        try:
-            name.decode("utf-8")
-        except UnicodeDecodeError:
-            return None
-    lsig, _v, _s, lflags, _m, _t, _d, _c, _p, _u, lname_len, lextra_len = _LOCAL.unpack_from(data, offset)
-    start = offset + _LOCAL.size + lname_len + lextra_len
-    if lsig != _LOCAL_SIG or lflags != flags or data[offset + _LOCAL.size : offset + _LOCAL.size + lname_len] != name:
-        return None
-    if start + packed > cd_off:
-        return None
-    body = data[start : start + packed]
-    if method == _STORED:
-        raw = body if packed == size else None
-    else:
-        try:
-            inflater = zlib.decompressobj(-15)
-            raw = inflater.decompress(body) + inflater.flush()
-        except zlib.error:
-            return None
-        if not inflater.eof or inflater.unused_data:
-            return None
-    if raw is None or len(raw) != size or zlib.crc32(raw) != crc:
-        return None
-    return raw
-
-
 def unzip_json_text(data: bytes | None, max_member_bytes: int = DEFAULT_MAX_MEMBER_BYTES):
     """Unzip a payload: ``(text, error)``.
 
@@ -131,27 +113,22 @@ def unzip_json_text(data: bytes | None, max_member_bytes: int = DEFAULT_MAX_MEMB
         return None, None
     if len(data) == 0:
         return "[]", None
-    raw = _plain_member(data, max_member_bytes)
-    if raw is None:
-        return _unzip_general(data, max_member_bytes)
-    return _json_text(raw)
-
-
-def _unzip_general(data: bytes, max_member_bytes: int):
-    """Any archive ``zipfile`` can open, with its errors mapped to decode error names."""
     try:
         with zipfile.ZipFile(io.BytesIO(data)) as archive:
             members = archive.infolist()
             if not members:
                 return "[]", None
             first = members[0]
-            if first.file_size > max_member_bytes:
+            stated, first.file_size = first.file_size, max_member_bytes + 2  # read on past a false size
+            if stated > max_member_bytes:
                 return None, TOO_LARGE
             with archive.open(first) as member:
                 raw = member.read(max_member_bytes + 1)
-                if len(raw) > max_member_bytes:
-                    return None, TOO_LARGE
-    except (zipfile.BadZipFile, zlib.error, EOFError, NotImplementedError, RuntimeError, ValueError, OSError):
+    except Exception:  # a damaged archive raises whatever its compression method does
+        return None, BAD_ZIP
+    if len(raw) > max_member_bytes:
+        return None, TOO_LARGE
+    if len(raw) != stated:
         return None, BAD_ZIP
     return _json_text(raw)
 
@@ -193,13 +170,21 @@ def json_type_name(value) -> str:
     return "object"
 
 
+_LONE_SURROGATE = re.compile("[\ud800-\udfff]")
+
+
+def storable(text: str) -> str:
+    """``text`` with half surrogate pairs, which UTF-8 cannot hold, as replacement characters."""
+    return text if text.isascii() else _LONE_SURROGATE.sub("\ufffd", text)
+
+
 def member_text(value) -> str | None:
     """A member as map text: strings as they are, null as null, others as JSON text."""
     if value is None:
         return None
     if isinstance(value, str):
-        return value
-    return json.dumps(value, ensure_ascii=False, separators=(",", ":"))
+        return storable(value)
+    return storable(json.dumps(value, ensure_ascii=False, separators=(",", ":")))
 
 
 def json_shape(text: str | None):
@@ -207,7 +192,8 @@ def json_shape(text: str | None):
 
     ``json_type`` is null for null text and ``invalid`` when the text is not one JSON
     value. ``members`` and ``member_types`` map each top-level member of an object to
-    its text and JSON type; both are null for anything but an object.
+    its text and JSON type; both are null for anything but an object, and for an object
+    nested too deep to be held.
     """
     if text is None:
         return None, None, None
@@ -215,22 +201,34 @@ def json_shape(text: str | None):
         value = parse_json(text)
     except ValueError:
         return "invalid", None, None
+    except RecursionError:
+        return check_nesting(text), None, None
     kind = json_type_name(value)
     if kind != "object":
         return kind, None, None
-    members = {k: member_text(v) for k, v in value.items()}
-    types = {k: json_type_name(v) for k, v in value.items()}
+    members = {storable(k): member_text(v) for k, v in value.items()}
+    types = {storable(k): json_type_name(v) for k, v in value.items()}
     return kind, members, types
 
 
+def _exact(number: str) -> Decimal:
+    """A number with a fraction or exponent, exactly; beyond Decimal's range only its size matters."""
+    try:
+        return Decimal(number)
+    except InvalidOperation:
+        return Decimal("0.5") if "-" in number.lower().partition("e")[2] else Decimal("1e99")
+
+
 def json_int_field(text: str | None, field: str):
     """``(value, status)`` of one top-level integral member of a JSON object payload."""
     if text is None:
         return None, "no_data"
     try:
-        value = parse_json(text)
+        value = parse_json(text, _exact)
     except ValueError:
         return None, "not_object"
+    except RecursionError:
+        return None, "other" if check_nesting(text) == "object" else "not_object"
     if not isinstance(value, dict):
         return None, "not_object"
     if field not in value:
@@ -238,21 +236,22 @@ def json_int_field(text: str | None, field: str):
     v = value[field]
     if v is None:
         return None, "null"
-    if isinstance(v, bool):
-        return None, "other"
     if isinstance(v, str):
         return None, "string"
-    if isinstance(v, float):
-        if math.isnan(v) or math.isinf(v):
-            return None, "nan"
-        if not v.is_integer():
-            return None, "fraction"
-        v = int(v)
-    if isinstance(v, int):
-        if v < _INT64_MIN or v > _INT64_MAX:
-            return None, "out_of_range"
-        return v, "ok"
-    return None, "other"
+    if isinstance(v, float):  # only NaN and the infinities are
+        return None, "nan"
+    if isinstance(v, bool) or not isinstance(v, (int, Decimal)):
+        return None, "other"
+    if not _INT64_MIN <= v <= _INT64_MAX:
+        return None, "out_of_range" if isinstance(v, int) or v == v.to_integral_value() else "fraction"
+    return (int(v), "ok") if v == int(v) else (None, "fraction")
+
+
+class _Floats(ast.NodeTransformer):
+    """The names ``nan`` and ``inf``, as which Python prints such floats, read as values."""
+
+    def visit_Name(self, node: ast.Name) -> ast.expr:
+        return ast.copy_location(ast.Constant(float(node.id)), node) if node.id in ("nan", "inf") else node
 
 
 def literal_to_payload(
@@ -268,7 +267,7 @@ def literal_to_payload(
     if literal is None:
         return None, None
     try:
-        value = ast.literal_eval(literal)
+        value = ast.literal_eval(_Floats().visit(ast.parse(literal.strip(" \t"), mode="eval")))
     except (ValueError, SyntaxError, TypeError, MemoryError, RecursionError):
         return None, BAD_LITERAL
     if isinstance(value, (bytes, bytearray)):
@@ -279,6 +278,6 @@ def literal_to_payload(
         except UnicodeDecodeError:
             return None, BAD_UTF8
     try:
-        return json.dumps(value, ensure_ascii=False, separators=(",", ":")), None
+        return storable(json.dumps(value, ensure_ascii=False, separators=(",", ":"))), None
     except (TypeError, ValueError, RecursionError):
         return None, BAD_LITERAL

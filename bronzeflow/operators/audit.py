@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 from bronzeflow.functions import columns as C
 from bronzeflow.functions import udfs
 from bronzeflow.operators.routing import ACCEPT
-from bronzeflow.session import broadcast_if_small
-
 KEY = ["topic_id", "subscription_id", "message_id"]
 
 
@@ -179,7 +177,7 @@ def dedupe_landed(legacy: DataFrame) -> DataFrame:
 
 def legacy_landing_repair(legacy: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """Restate legacy records: Python-literal payload to JSON text, text times to timestamps."""
-    flags = broadcast_if_small(subscriptions.select("subscription_id", F.col("decompress").alias("_dec")))
+    flags = subscriptions.select("subscription_id", F.col("decompress").alias("_dec"))
     rows = legacy.where(F.col("message_id").isNotNull()).join(flags, "subscription_id", "left")
     rows = rows.withColumn("_p", udfs.literal_payload(F.col("data"), F.coalesce(F.col("_dec"), F.lit(False))))
     ts = C.parse_publish_text("publish_time")

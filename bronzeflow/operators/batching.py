@@ -35,7 +35,7 @@ from pyspark.sql import types as T
 from bronzeflow.functions import columns as C
 from bronzeflow.operators.routing import ACCEPT, DEADLETTER
 from bronzeflow.operators.sequence import rank_in_groups, sort_globally
-from bronzeflow.session import broadcast_if_small, cut_lineage
+from bronzeflow.session import cut_lineage
 
 SHARD = ["topic_id", "subscription_id", "publish_date"]
 ORDER = ["publish_time", "message_id", "received_at", "ack_id"]
@@ -81,14 +81,7 @@ def rank_sequence(seq: DataFrame, shard_cols: list[str] = SHARD) -> DataFrame:
     shuffle), so an input that decodes payloads in Python is materialised first, in
     its narrow batching shape, and the decoding runs once.
     """
-    if _runs_python(seq):
-        seq = cut_lineage(seq)
-    return rank_in_groups(sort_globally(seq, shard_cols, ORDER), shard_cols).drop("_pos", "_part")
-
-
-def _runs_python(df: DataFrame) -> bool:
-    plan = df._jdf.queryExecution().optimizedPlan().toString()
-    return "ArrowEvalPython" in plan or "BatchEvalPython" in plan
+    return rank_in_groups(sort_globally(cut_lineage(seq), shard_cols, ORDER), shard_cols).drop("_pos", "_part")
 
 
 def _next_starts(sizes: np.ndarray, quota: int, limit: int, n: int) -> np.ndarray:
@@ -294,21 +287,7 @@ def assign_quota_batches(
 
     trans = kernel_in.groupBy(*group).applyInPandas(transitions, trans_schema)
     long_f = T.LongType()
-    most_chunks = normal.agg(F.max(F.ceil(F.col("rank") / F.col("_chunk_len")))).first()[0] or 0
-    if most_chunks <= chain_group:
-        # Every shard has at most ``chain_group`` chunks: one task per shard chains them.
-        def walk_shard(key, pdf):
-            return _walk(shard_names, key, pdf, 0, 0)
-
-        starts = trans.groupBy(*shard_cols).applyInPandas(
-            walk_shard,
-            T.StructType(
-                [T.StructField("chunk", long_f), T.StructField("start", long_f), T.StructField("before", long_f)]
-                + shard_fields
-            ),
-        )
-    else:
-        starts = _chain_in_two_levels(trans, shard_cols, shard_fields, chain_group)
+    starts = _chain_in_two_levels(trans, shard_cols, shard_fields, chain_group)
 
     carry = [c for c in body.columns if c not in (*shard_cols, "chunk", "off", "size", "quota", "limit", "_chunk_len")]
     assign_in = (
@@ -407,7 +386,7 @@ def flush_reasons(batched: DataFrame) -> DataFrame:
 
 
 def batch_labels(batched: DataFrame, settings: DataFrame, prefix: str | None = None, default_job: str = "bronze_ingest") -> DataFrame:
-    jobs = broadcast_if_small(settings.select("subscription_id", "job_name", "folder_path"))
+    jobs = settings.select("subscription_id", "job_name", "folder_path")
     per_batch = batched.groupBy(*SHARD, "batch_no").agg(
         F.max("publish_time").alias("_latest"),
         F.sum(F.when(F.col("route") == ACCEPT, 1).otherwise(0)).cast("long").alias("n_records"),

@@ -129,9 +129,7 @@ def approx_distinct_tenants(deliveries: DataFrame) -> DataFrame:
 
 
 def payload_size_quantiles(deliveries: DataFrame, subscriptions: DataFrame) -> DataFrame:
-    from bronzeflow.session import broadcast_if_small
-
-    topics = broadcast_if_small(subscriptions.select("subscription_id", "topic_id"))
+    topics = subscriptions.select("subscription_id", "topic_id")
     per_message = (
         deliveries.where(F.col("data").isNotNull())
         .join(topics, "subscription_id")
@@ -159,9 +157,7 @@ def event_type_mix(deliveries: DataFrame, subscriptions: DataFrame) -> DataFrame
     Each message key counts once; when its deliveries disagree on the event type (one of
     them without attributes, say), the greatest non-null value is taken.
     """
-    from bronzeflow.session import broadcast_if_small
-
-    topics = broadcast_if_small(subscriptions.select("subscription_id", "topic_id"))
+    topics = subscriptions.select("subscription_id", "topic_id")
     per_message = (
         deliveries.join(topics, "subscription_id")
         .groupBy("topic_id", "message_id")
@@ -256,8 +252,6 @@ def payload_field(accepted: DataFrame, field: str = "k") -> DataFrame:
 def tenant_key_anomalies(deliveries: DataFrame, allowlist: DataFrame) -> DataFrame:
     """Deliveries that miss their allow-list only by key case, value case/space, or ''."""
     from bronzeflow.operators.routing import allowlist_entries
-    from bronzeflow.session import broadcast_if_small
-
     entries = allowlist_entries(allowlist)
     listed_subs = entries.select("subscription_id").distinct()
     exact = entries.select(
@@ -268,7 +262,7 @@ def tenant_key_anomalies(deliveries: DataFrame, allowlist: DataFrame) -> DataFra
         .distinct()
         .select(F.col("subscription_id").alias("_n_sub"), "_n_tenant", F.lit(True).alias("_loose"))
     )
-    d = deliveries.join(broadcast_if_small(listed_subs), "subscription_id", "left_semi")
+    d = deliveries.join(listed_subs, "subscription_id", "left_semi")
     d = d.select(
         "subscription_id",
         "attributes",
@@ -276,11 +270,11 @@ def tenant_key_anomalies(deliveries: DataFrame, allowlist: DataFrame) -> DataFra
         F.filter(F.map_keys("attributes"), lambda k: (F.lower(k) == "tenantid") & (k != "tenantId")).alias("_variants"),
     )
     d = d.join(
-        broadcast_if_small(exact),
+        exact,
         (F.col("subscription_id") == F.col("_x_sub")) & (F.col("tenant") == F.col("_x_tenant")),
         "left",
     ).join(
-        broadcast_if_small(norm),
+        norm,
         (F.col("subscription_id") == F.col("_n_sub")) & (_normalize(F.col("tenant")) == F.col("_n_tenant")),
         "left",
     )

@@ -13,8 +13,7 @@ matches wins:
 4. anything else, a null payload included -> accept.
 
 The tenant is ``attributes['tenantId']`` matched exactly (case, white space and Unicode
-count; ``''`` is a tenant). Settings and allow-lists are small dimension tables: they are
-broadcast after a size check, so routing adds no shuffle of the deliveries.
+count; ``''`` is a tenant). Settings and allow-lists are small tables, which Spark broadcasts, so routing adds no shuffle of the deliveries.
 """
 
 from __future__ import annotations
@@ -25,8 +24,6 @@ from pyspark.sql import functions as F
 from bronzeflow import schemas
 from bronzeflow.functions import columns as C
 from bronzeflow.functions import udfs
-from bronzeflow.session import broadcast_if_small
-
 ACCEPT = "accept"
 DROP = "drop"
 DEADLETTER = "deadletter"
@@ -63,11 +60,11 @@ def subscription_settings(subscriptions: DataFrame, allowlist: DataFrame) -> Dat
 def with_settings(
     deliveries: DataFrame, settings: DataFrame, bound: DataFrame | None = None, how: str = "inner"
 ) -> DataFrame:
-    """Deliveries of known subscriptions, with their settings columns (broadcast join).
+    """Deliveries of known subscriptions, with their settings columns.
 
     ``how="left"`` keeps deliveries of unknown subscriptions with null settings.
     """
-    return deliveries.join(broadcast_if_small(settings, bound=bound), "subscription_id", how)
+    return deliveries.join(settings, "subscription_id", how)
 
 
 def mark_listed(df: DataFrame, allowlist: DataFrame, tenant_col: str = "tenant") -> DataFrame:
@@ -78,7 +75,7 @@ def mark_listed(df: DataFrame, allowlist: DataFrame, tenant_col: str = "tenant")
         F.lit(True).alias("_al_listed"),
     )
     joined = df.join(
-        broadcast_if_small(entries, bound=allowlist),
+        entries,
         (F.col("subscription_id") == F.col("_al_sub")) & (F.col(tenant_col) == F.col("_al_tenant")),
         "left",
     )
@@ -251,7 +248,7 @@ def accepted_records(routed: DataFrame, *extra: str) -> DataFrame:
 def envelope(deliveries: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """Wrap every delivery of a known subscription in the bronze record; no routing, no unzip."""
     subs = subscriptions.select("subscription_id", "topic_id")
-    return deliveries.join(broadcast_if_small(subs), "subscription_id", "inner").select(
+    return deliveries.join(subs, "subscription_id", "inner").select(
         "ack_id",
         C.payload_text("data").alias("data"),
         "message_id",
@@ -278,7 +275,7 @@ def filter_tenants_by_table(deliveries: DataFrame, allowlist: DataFrame) -> Data
     entries = allowlist_entries(allowlist).withColumnRenamed("tenant_id", "_al_tenant")
     d = deliveries.withColumn("tenant_id", C.tenant("attributes"))
     cond = (d["subscription_id"] == entries["subscription_id"]) & (d["tenant_id"] == entries["_al_tenant"])
-    return d.join(broadcast_if_small(entries, bound=allowlist), cond, "left_semi")
+    return d.join(entries, cond, "left_semi")
 
 
 RECORD_COLUMNS = schemas.RECORD_COLUMNS

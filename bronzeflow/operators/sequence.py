@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bronzeflow.session import broadcast_if_small, cut_lineage
+from bronzeflow.session import cut_lineage
 
 POS = "_pos"
 PART = "_part"
@@ -43,7 +43,7 @@ def _partition_stats(s: DataFrame, group_cols: list[str], *aggs: Column) -> Data
 
 
 def _join_stats(s: DataFrame, stats: DataFrame, group_cols: list[str]) -> DataFrame:
-    stats = broadcast_if_small(stats)
+    stats = stats
     cond = (s[PART] == stats[PART]) & _null_safe_on(s, stats, group_cols)
     keep = [c for c in stats.columns if c not in (PART, *group_cols)]
     return s.join(stats, cond, "inner").select(s["*"], *[stats[c] for c in keep])

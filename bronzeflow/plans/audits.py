@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from bronzeflow.operators import audit
 from bronzeflow.operators import routing as R
-from bronzeflow.session import broadcast_if_small
 from bronzeflow.sources import Tables
 
 
 def _json_routed(t: Tables) -> DataFrame:
     subs = audit.json_sink_subscriptions(t.subscriptions).select("subscription_id")
-    deliveries = t.deliveries.join(broadcast_if_small(subs), "subscription_id", "left_semi")
+    deliveries = t.deliveries.join(subs, "subscription_id", "left_semi")
     return R.route_deliveries(deliveries, t.subscriptions, t.allowlist)
 
 

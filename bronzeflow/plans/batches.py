@@ -9,7 +9,6 @@ from bronzeflow.functions import columns as C
 from bronzeflow.operators import audit, batching
 from bronzeflow.operators import routing as R
 from bronzeflow.plans.routing import routed
-from bronzeflow.session import broadcast_if_small
 from bronzeflow.sources import Tables
 
 # Memory quotas compared by the what-if sweep.
@@ -74,7 +73,7 @@ def batch_file_plan(spark: SparkSession, root: str, default_job: str = "bronze_i
     """Planned output files of the JSON sink: one per batch with records."""
     t = Tables(spark, root)
     subs = audit.json_sink_subscriptions(t.subscriptions)
-    deliveries = t.deliveries.join(broadcast_if_small(subs.select("subscription_id")), "subscription_id", "left_semi")
+    deliveries = t.deliveries.join(subs.select("subscription_id"), "subscription_id", "left_semi")
     r = R.route_deliveries(deliveries, t.subscriptions, t.allowlist)
     labels = batching.batch_labels(batching.batches_of(r), t.subscriptions, None, default_job)
     folder = F.concat_ws("/", F.col("folder_path"), F.col("topic_id"), F.col("subscription_id"))

@@ -13,7 +13,7 @@ from bronzeflow import schemas
 from bronzeflow.operators import audit
 from bronzeflow.operators import routing as R
 from bronzeflow.plans.routing import routed
-from bronzeflow.session import broadcast_if_small, run_folder
+from bronzeflow.session import run_folder
 from bronzeflow.sinks import files as S
 from bronzeflow.sources import Tables
 from bronzeflow.sources import read_messages as _read_messages
@@ -29,6 +29,9 @@ DEFAULT_MAX_FILES_PER_TRIGGER = 1
 DEFAULT_TIMED_SECONDS = 20
 TIMED_TRIGGER = "2 seconds"
 
+# Input files per micro-batch of the timed ingest, so that the last one ends soon after time is up.
+TIMED_FILES_PER_TRIGGER = 100
+
 
 def _accepted_of(spark: SparkSession, root: str, where=None) -> DataFrame:
     r = routed(spark, root)
@@ -39,7 +42,7 @@ def _accepted_of(spark: SparkSession, root: str, where=None) -> DataFrame:
 
 def _subs_where(spark: SparkSession, root: str, cond) -> DataFrame:
     subs = Tables(spark, root).subscriptions.where(cond).select("subscription_id")
-    return broadcast_if_small(subs)
+    return subs
 
 
 # ---------------------------------------------------------------- reads
@@ -187,9 +190,12 @@ def drain_backlog(spark: SparkSession, root: str, max_files: int = DEFAULT_MAX_F
 
 
 def timed_ingest(spark: SparkSession, root: str, seconds: float = DEFAULT_TIMED_SECONDS) -> DataFrame:
-    """The routed ingest run on a processing-time trigger for ``seconds``, then stopped."""
+    """The routed ingest run on a processing-time trigger for ``seconds``, then stopped
+    once the micro-batch in flight has landed."""
     landing = I.Landing.fresh(spark, "timed")
-    q = I.land_routed(spark, root, landing, trigger={"processingTime": TIMED_TRIGGER})
+    q = I.land_routed(
+        spark, root, landing, max_files_per_trigger=TIMED_FILES_PER_TRIGGER, trigger={"processingTime": TIMED_TRIGGER}
+    )
     I.run_for(q, seconds)
     return I.read_routed(spark, landing)
 
@@ -213,14 +219,17 @@ def ingest_all_subscriptions(spark: SparkSession, root: str, landing_root: str |
     their own ingest (logged) and land nothing; the others still run.
     """
     landing_root = landing_root or run_folder(spark, "all_subscriptions")
-    started, failures = [], []
+    started = []
     for ing, err in I.subscription_ingests(spark, root):
         if err is not None:
-            failures.append(err)
             I.log.error("ingest of %s refused: %s", ing, err)
             continue
         landing = ing.landing(landing_root)
-        started.append((ing, landing, I.start_subscription(spark, root, ing, landing)))
+        try:
+            started.append((ing, landing, I.start_subscription(spark, root, ing, landing)))
+        except Exception:
+            I.wait_all([q for _, _, q in started])
+            raise
     errors = I.wait_all([q for _, _, q in started])
     if errors:
         raise errors[0]

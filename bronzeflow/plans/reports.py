@@ -10,7 +10,6 @@ from bronzeflow.operators import audit, profiles
 from bronzeflow.operators import routing as R
 from bronzeflow.operators.sequence import max_before, sort_globally
 from bronzeflow.plans.routing import routed
-from bronzeflow.session import broadcast_if_small
 from bronzeflow.sources import Tables
 
 
@@ -121,7 +120,7 @@ def daily_tenant_payload_totals(spark: SparkSession, root: str, field: str = "k"
         .select("subscription_id")
         .join(t.allowlist.select("subscription_id").distinct(), "subscription_id")
     )
-    deliveries = t.deliveries.join(broadcast_if_small(zipped_listed), "subscription_id", "left_semi")
+    deliveries = t.deliveries.join(zipped_listed, "subscription_id", "left_semi")
     r = R.route_deliveries(deliveries, t.subscriptions, t.allowlist).where(F.col("route") == R.ACCEPT)
     # The field is read before redeliveries are removed, so the dedupe shuffles a number
     # per delivery instead of the payload text.

@@ -9,8 +9,7 @@ from bronzeflow.functions import columns as C
 from bronzeflow.functions import udfs
 from bronzeflow.operators import profiles
 from bronzeflow.operators import routing as R
-from bronzeflow.session import broadcast_if_small
-from bronzeflow.sources import Tables
+from bronzeflow.sources import Tables, read_later_allowlist, read_later_subscriptions
 
 # Tenant ids kept by default by the list filter.
 DEFAULT_TENANT_IDS = ["t-0042", "t-0001", "T-0002", ""]
@@ -47,6 +46,23 @@ def deadletter_replay(spark: SparkSession, root: str) -> DataFrame:
     return R.replay_labels(R.replay_deadletters(held, t.subscriptions, t.allowlist))
 
 
+def deadletter_replay_after_change(spark: SparkSession, root: str) -> DataFrame:
+    """Dead letters under the first settings, routed again under the later settings and
+    allow-list: what was held and is accepted now, with its payload, and what stays held."""
+    t = Tables(spark, root)
+    held = R.bronze_records(R.route_deliveries(t.deliveries, t.subscriptions, t.allowlist))
+    replayed = R.replay_deadletters(held, read_later_subscriptions(spark, root), read_later_allowlist(spark, root))
+    return replayed.select(
+        "ack_id",
+        "message_id",
+        "subscription_id",
+        F.col("previous_reason").alias("reason_before"),
+        "route",
+        "reason",
+        F.when(F.col("route") == R.ACCEPT, F.col("text")).alias("data"),
+    )
+
+
 def replay_landed_deadletters(
     spark: SparkSession, root: str, records: DataFrame, max_member_bytes: int | None = None
 ) -> DataFrame:
@@ -104,7 +120,7 @@ def payload_text(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _zipped_deliveries(t: Tables) -> DataFrame:
-    flags = broadcast_if_small(t.subscriptions.where(F.col("decompress")).select("subscription_id"))
+    flags = t.subscriptions.where(F.col("decompress")).select("subscription_id")
     return t.deliveries.join(flags, "subscription_id", "left_semi")
 
 
@@ -118,7 +134,7 @@ def decompress_payloads(spark: SparkSession, root: str, max_member_bytes: int |
 def compress_payloads(spark: SparkSession, root: str) -> DataFrame:
     """Each valid JSON payload of the plain subscriptions packed into a one-member ZIP."""
     t = Tables(spark, root)
-    plain = broadcast_if_small(t.subscriptions.where(~F.col("decompress")).select("subscription_id"))
+    plain = t.subscriptions.where(~F.col("decompress")).select("subscription_id")
     d = t.deliveries.join(plain, "subscription_id", "left_semi").select(
         "ack_id", C.payload_text("data").alias("text")
     )

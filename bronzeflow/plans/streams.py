@@ -88,21 +88,33 @@ def stream_dedupe_ingest(spark: SparkSession, root: str, delay: str = DEFAULT_DE
 def stream_late_rows_landed(spark: SparkSession, root: str, threshold_s: float = DEFAULT_LATE_S) -> DataFrame:
     """Late accepted deliveries per subscription, in the input and in the routed sink."""
     landing = I.Landing.fresh(spark, "late_rows")
-    I.drain(I.land_routed(spark, root, landing, max_files_per_trigger=1))
-    sink = I.read_routed(spark, landing).where(F.col("route") == R.ACCEPT)
+    stream = I.routed_stream(spark, root, max_files_per_trigger=1)
+    I.drain(I.start_file_sink(I.accepted_stream_records(stream, *RECEIPT), landing, S.LAYOUT))
+    return late_rows(routed(spark, root).where(F.col("route") == R.ACCEPT), _read_receipts(spark, landing), threshold_s)
 
+
+RECEIPT = ("ack_id", "received_at")
+RECEIPT_RECORD = T.StructType(
+    [*schemas.RECORD.fields, T.StructField("ack_id", T.StringType()), T.StructField("received_at", T.TimestampType())]
+)
+
+
+def _read_receipts(spark: SparkSession, landing: I.Landing) -> DataFrame:
+    if not I.path_exists(spark, landing.sink):
+        return spark.createDataFrame([], RECEIPT_RECORD)
+    return S.read_json(spark, landing.sink, RECEIPT_RECORD)
+
+
+def late_rows(accepted: DataFrame, landed: DataFrame, threshold_s: float = DEFAULT_LATE_S) -> DataFrame:
+    """Late deliveries per subscription among the accepted and the landed rows.
+
+    Both sides are judged by their own receipt time, so a late row that is missing, or
+    landed twice, makes the counts differ.
+    """
     late = C.seconds_between(F.col("received_at"), F.col("publish_time")) > F.lit(float(threshold_s))
-    acc = routed(spark, root).where(F.col("route") == R.ACCEPT)
-    late_keys = acc.where(late).groupBy(*KEY, "publish_time").agg(F.count(F.lit(1)).alias("late"))
-    landed = sink.groupBy(*KEY, "publish_time").agg(F.count(F.lit(1)).alias("landed"))
-    # A key may have on-time and late deliveries; the sink cannot tell them apart, so it
-    # is credited with at most as many late rows as the input had.
-    matched = late_keys.join(landed, [*KEY, "publish_time"], "left").select(
-        "subscription_id", "late", F.least("late", F.coalesce("landed", F.lit(0))).alias("_landed")
-    )
-    return matched.groupBy("subscription_id").agg(
-        F.sum("late").cast("long").alias("late_accepted"), F.sum("_landed").cast("long").alias("late_landed")
-    )
+    count = lambda df, name: df.where(late).groupBy("subscription_id").agg(F.count(F.lit(1)).alias(name))
+    both = count(accepted, "late_accepted").join(count(landed, "late_landed"), "subscription_id", "left")
+    return both.fillna(0, ["late_landed"])
 
 
 def stream_two_jobs_union(
@@ -159,6 +171,11 @@ def stream_batch_metrics(spark: SparkSession, root: str, max_files: int | None =
     write itself; the table has one row per micro-batch.
     """
     landing = I.Landing.fresh(spark, "batch_metrics")
-    q = I.land_routed(spark, root, landing, max_files_per_trigger=max_files)
-    I.drain(q)
-    return spark.createDataFrame(I.batch_metrics(q), BATCH_METRICS_SCHEMA)
+    metrics = I.BatchMetrics()
+    spark.streams.addListener(metrics)
+    try:
+        q = I.land_routed(spark, root, landing, max_files_per_trigger=max_files)
+        I.drain(q)
+        return spark.createDataFrame(metrics.of(q), BATCH_METRICS_SCHEMA)
+    finally:
+        spark.streams.removeListener(metrics)

@@ -1,4 +1,4 @@
-"""Session-level helpers: the shared work folder, lineage cuts and size-checked broadcasts."""
+"""Session-level helpers: the shared work folder, lineage cuts and small files."""
 
 from __future__ import annotations
 
@@ -7,13 +7,9 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
-# Largest number of rows a dimension table may have to be broadcast to every task.
-BROADCAST_MAX_ROWS = 2_000_000
-
 _CONF_KEY = "spark.checkpoint.dir"
 
 
@@ -55,46 +51,6 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, bound: DataFrame | None = None) -> DataFrame:
-    """Mark ``df`` for broadcast only after counting it; larger inputs take a shuffle join.
-
-    ``bound`` may name a cheaper frame with at least as many rows (the raw table behind
-    a distinct or a filter); it is counted instead. Streaming frames are never hinted.
-    """
-    if df.isStreaming:
-        return df
-    n = _row_count(bound if bound is not None else df)
-    if n <= max_rows:
-        return F.broadcast(df)
-    log.info("not broadcasting a %d-row side (limit %d)", n, max_rows)
-    return df
-
-
-_COUNTS: dict[tuple[str, int], int] = {}
-
-
-def _row_count(df: DataFrame) -> int:
-    """Row count of a dimension table, counted once per application and plan."""
-    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash())
-    if key not in _COUNTS:
-        _COUNTS[key] = df.count()
-    return _COUNTS[key]
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an input with fewer partitions than cores (a few large, unsplittable files).
-
-    Large inputs already have a partition per file split and are left as they are, so
-    this never adds a shuffle at scale.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

@@ -3,6 +3,8 @@
 from bronzeflow.sources.tables import (
     Tables,
     read_allowlist,
+    read_later_allowlist,
+    read_later_subscriptions,
     read_legacy_records,
     read_message_stream,
     read_messages,
@@ -12,6 +14,8 @@ from bronzeflow.sources.tables import (
 __all__ = [
     "Tables",
     "read_allowlist",
+    "read_later_allowlist",
+    "read_later_subscriptions",
     "read_legacy_records",
     "read_message_stream",
     "read_messages",

@@ -10,13 +10,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bronzeflow import schemas
-from bronzeflow.session import is_dir, ship_package, spread
+from bronzeflow.session import is_dir, ship_package
 
 DELIVERIES_TABLE = "broker_messages"
 SUBSCRIPTIONS_TABLE = "subscriptions"
 ALLOWLIST_TABLE = "tenant_allowlist"
 LEGACY_TABLE = "landed_records"
 
+# A restored backlog keeps its old modification times; by default a stream skips files older than a week.
+ANY_AGE = "36500d"
+
 
 def _table_path(root: str, name: str) -> str:
     return posixpath.join(root.rstrip("/"), f"{name}.parquet")
@@ -45,7 +48,7 @@ def read_message_stream(
     table is laid out in ``subscription_id=<id>`` folders, the stream lists and reads that
     folder alone, so one ingest per subscription does not scan the whole table each.
     """
-    reader = spark.readStream
+    reader = spark.readStream.option("maxFileAge", ANY_AGE)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     if max_bytes_per_trigger is not None:
@@ -81,6 +84,14 @@ def read_allowlist(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(schemas.ALLOWLIST).parquet(_table_path(root, ALLOWLIST_TABLE))
 
 
+def read_later_subscriptions(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.schema(schemas.SUBSCRIPTION).parquet(_table_path(root, f"{SUBSCRIPTIONS_TABLE}_later"))
+
+
+def read_later_allowlist(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.schema(schemas.ALLOWLIST).parquet(_table_path(root, f"{ALLOWLIST_TABLE}_later"))
+
+
 def read_legacy_records(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(schemas.LEGACY_RECORD).parquet(_table_path(root, LEGACY_TABLE))
 
@@ -97,7 +108,7 @@ class Tables:
 
     @property
     def deliveries(self) -> DataFrame:
-        return spread(read_messages(self.spark, self.root))
+        return read_messages(self.spark, self.root)
 
     @property
     def subscriptions(self) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Every job here is ``readStream`` over the delivery table (schema declared, never
 inferred) -> tenant routing and payload decoding (stream-static joins against the
-broadcast settings and allow-list) -> a checkpointed file sink partitioned by
+settings and allow-list) -> a checkpointed file sink partitioned by
 topic, subscription and publish date.
 
 Exactly-once landing comes from Spark itself: the checkpoint records which input files
@@ -16,12 +16,13 @@ no watermark is set on event time anywhere in the landing path.
 from __future__ import annotations
 
 import logging
+import threading
 import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from bronzeflow import schemas
 from bronzeflow.operators import routing as R
@@ -169,17 +170,27 @@ def drain(query: StreamingQuery, timeout_s: float | None = None) -> None:
 
 
 def run_for(query: StreamingQuery, seconds: float) -> None:
-    """Let a continuously triggered query run for ``seconds``, then stop it.
+    """Let a continuously triggered query run for ``seconds``, land what it has taken, and stop it.
 
-    Stopping between micro-batches or inside one is safe: an unfinished batch is not in
-    the commit log and is redone by the next run on the same checkpoint.
+    The micro-batch that is running when time is up is committed first, however long it
+    takes. One that starts after it may be cut off; it is not in the commit log, and the
+    next run on the same checkpoint takes its input again.
     """
-    query.awaitTermination(seconds)
-    query.stop()
+    if not query.awaitTermination(seconds):
+        landed = _last_batch(query)
+        while query.isActive and query.status["isTriggerActive"] and _last_batch(query) == landed:
+            query.awaitTermination(0.1)
+        query.stop()
     if query.exception() is not None:
         raise query.exception()
 
 
+def _last_batch(query: StreamingQuery) -> int | None:
+    """Number of the last micro-batch that was committed."""
+    progress = query.lastProgress
+    return None if progress is None else progress["batchId"]
+
+
 def read_landing(spark: SparkSession, landing: Landing) -> DataFrame:
     """A sink of accepted records read back through its commit log, in its format's shape.
 
@@ -235,23 +246,39 @@ def land_routed(
     return start_file_sink(observed(routed_stream_records(routed)), landing, ROUTED_PARTITIONS, trigger)
 
 
-def batch_metrics(query: StreamingQuery) -> list[dict]:
-    """One entry per micro-batch the query ran in this session, from its progress."""
-    out = []
-    for p in query.recentProgress:
-        m = (p.get("observedMetrics") or {}).get(BATCH_METRICS)
-        out.append(
-            {
-                "batch_id": p["batchId"],
-                "input_rows": p["numInputRows"],
-                "landed": None if m is None else m["landed"],
-                "accepted": None if m is None else m["accepted"],
-                "dead_letters": None if m is None else m["dead_letters"],
-                "data_bytes": None if m is None else m["data_bytes"],
-                "duration_ms": (p.get("durationMs") or {}).get("triggerExecution"),
-            }
-        )
-    return out
+class BatchMetrics(StreamingQueryListener):
+    """Keeps one entry per micro-batch of every query that runs while it listens.
+
+    A query itself remembers only its latest batches.
+    """
+
+    def __init__(self):
+        self._batches: dict[str, list[dict]] = {}
+        self._ended: dict[str, threading.Event] = {}
+
+    def onQueryStarted(self, event) -> None:
+        self._ended.setdefault(str(event.runId), threading.Event())
+
+    def onQueryProgress(self, event) -> None:
+        p = event.progress
+        m = p.observedMetrics.get(BATCH_METRICS)
+        counts = {name: None if m is None else m[name] for name in ("landed", "accepted", "dead_letters", "data_bytes")}
+        entry = {"batch_id": p.batchId, "input_rows": p.numInputRows, **counts}
+        entry["duration_ms"] = p.durationMs.get("triggerExecution")
+        self._batches.setdefault(str(p.runId), []).append(entry)
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        self._ended.setdefault(str(event.runId), threading.Event()).set()
+
+    def of(self, query: StreamingQuery, timeout_s: float = 60) -> list[dict]:
+        """All batches of a query that has ended; its last reports may still be on their way."""
+        run = str(query.runId)
+        if not self._ended.setdefault(run, threading.Event()).wait(timeout_s):
+            raise TimeoutError(f"the end of stream {run} was not reported within {timeout_s}s")
+        return self._batches.get(run, [])
 
 
 def read_routed(spark: SparkSession, landing: Landing) -> DataFrame:
@@ -309,6 +336,9 @@ class SubscriptionIngest:
     topic_id: str
     fmt: str
     folder_path: str
+    memory_quota: int | None = None
+    flow_control: int | None = None
+    patrol_interval: int | None = None
 
     def landing(self, landing_root: str | None) -> Landing:
         base = self.folder_path.rstrip("/")
@@ -323,20 +353,36 @@ def subscription_ingests(spark: SparkSession, root: str, only: str | None = None
     if only is not None:
         subs = subs.where(F.col("subscription_id") == only)
     out = []
-    for r in subs.select("subscription_id", "topic_id", "output_format", "folder_path").collect():
+    for r in subs.collect():
         try:
             fmt = S.output_format(r.output_format)
         except S.UnknownOutputFormat as e:
             out.append((r.subscription_id, e))
             continue
-        out.append((SubscriptionIngest(r.subscription_id, r.topic_id, fmt, r.folder_path), None))
+        batching = (r.memory_quota, r.flow_control, r.patrol_interval)
+        out.append((SubscriptionIngest(r.subscription_id, r.topic_id, fmt, r.folder_path, *batching), None))
     return out
 
 
-def start_subscription(spark: SparkSession, root: str, ing: SubscriptionIngest, landing: Landing) -> StreamingQuery:
-    """Start one subscription's ingest with the options of its settings row."""
-    routed = routed_stream(spark, root, [ing.subscription_id])
-    return start_file_sink(accepted_stream_records(routed), landing, S.LAYOUT, query_name=f"ingest_{_safe(ing.subscription_id)}")
+def start_subscription(
+    spark: SparkSession, root: str, ing: SubscriptionIngest, landing: Landing, continuous: bool = False
+) -> StreamingQuery:
+    """Start one subscription's ingest with the options of its settings row.
+
+    ``memory_quota`` bounds the input bytes that one core takes in a micro-batch, and
+    ``flow_control`` the records of a landed file. A ``continuous`` ingest looks for new
+    input every ``patrol_interval`` seconds; any other drains what is there and stops.
+    """
+    quota = ing.memory_quota and ing.memory_quota * spark.sparkContext.defaultParallelism
+    routed = routed_stream(spark, root, [ing.subscription_id], max_bytes_per_trigger=quota)
+    return start_file_sink(
+        accepted_stream_records(routed),
+        landing,
+        S.LAYOUT,
+        trigger={"processingTime": f"{ing.patrol_interval or 0} seconds"} if continuous else None,
+        max_records_per_file=ing.flow_control,
+        query_name=f"ingest_{_safe(ing.subscription_id)}",
+    )
 
 
 def _safe(name: str) -> str:

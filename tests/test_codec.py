@@ -3,6 +3,7 @@
 import io
 import zipfile
 
+import pytest
 from bronzeflow.functions import codec
 from tests.tables import zipped
 
@@ -82,31 +83,53 @@ def _archives():
     return out
 
 
-def test_plain_archive_reader_agrees_with_zipfile():
-    import random
-
-    rng = random.Random(11)
-    cases = []
-    for blob in _archives():
-        cases.append(blob)
-        for _ in range(150):
-            b = bytearray(blob)
-            kind = rng.randrange(4)
-            if kind == 0:
-                for _ in range(rng.randint(1, 3)):
-                    b[rng.randrange(len(b))] = rng.randrange(256)
-            elif kind == 1:
-                b = b[: rng.randrange(len(b))]
-            elif kind == 2:
-                b = b + bytes(rng.randrange(256) for _ in range(rng.randint(1, 8)))
-            else:
-                b = bytes(rng.randrange(256) for _ in range(rng.randint(1, 8))) + b
-            cases.append(bytes(b))
-    fast = 0
-    for data in cases:
-        if not data:
-            continue
-        for limit in (codec.DEFAULT_MAX_MEMBER_BYTES, 50):
-            assert codec.unzip_json_text(data, limit) == codec._unzip_general(data, limit), data
-            fast += codec._plain_member(data, limit) is not None
-    assert fast > 100  # the direct reader handles the common archives
+def _archive(method, member=b'{"k": 1}'):
+    out = io.BytesIO()
+    with zipfile.ZipFile(out, "w", method) as archive:
+        archive.writestr("data.json", member)
+    return bytearray(out.getvalue())
+
+
+@pytest.mark.parametrize("method", [zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA])
+def test_damaged_archives_are_named_never_raised(method):
+    # Archives damaged on purpose, one byte at a time.
+    whole = _archive(method)
+    assert codec.unzip_json_text(bytes(whole)) == ('{"k": 1}', None)
+    for at in range(len(whole)):
+        damaged = whole[:at] + bytes([whole[at] ^ 0x55]) + whole[at + 1 :]
+        text, error = codec.unzip_json_text(bytes(damaged))
+        assert error in (None, "bad_zip", "too_large", "bad_utf8", "bad_json"), at
+
+
+def test_a_false_size_does_not_hide_a_large_member():
+    # The directory states 10 bytes for a member that inflates to 50 million.
+    archive = _archive(zipfile.ZIP_DEFLATED, b" " * 50_000_000)
+    at = archive.rindex(b"PK\x01\x02") + 24
+    archive[at : at + 4] = (10).to_bytes(4, "little")
+    assert codec.unzip_json_text(bytes(archive)) == (None, "too_large")
+
+
+def test_long_numbers_deep_nesting_and_half_surrogate_pairs():
+    assert codec.is_json("1" * 5_000)
+    deep = "[" * 20_000 + "]" * 20_000
+    assert codec.is_json(deep) and not codec.is_json(deep[:-1]) and not codec.is_json(deep + "]")
+    assert codec.json_shape(r'{"\ud800": "a\udc00"}') == ("object", {"\ufffd": "a\ufffd"}, {"\ufffd": "string"})
+
+
+@pytest.mark.parametrize(
+    "number, want",
+    [
+        ("9007199254740993.0", (9007199254740993, "ok")),
+        ("9223372036854775807.0", (9223372036854775807, "ok")),
+        ("1e400", (None, "out_of_range")),
+        ("1.00000000000000000001", (None, "fraction")),
+        ("7" * 5_001, (None, "out_of_range")),
+        ("NaN", (None, "nan")),
+    ],
+)
+def test_integral_numbers_are_read_exactly(number, want):
+    assert codec.json_int_field('{"k": %s}' % number, "k") == want
+
+
+def test_floats_without_a_literal_are_restated():
+    assert codec.literal_to_payload("{'k': nan, 'j': [-inf]}", False) == ('{"k":NaN,"j":[-Infinity]}', None)

@@ -149,3 +149,54 @@ def test_one_subscription_reads_its_own_folder(spark, scratch):
     got = landing.ingest(spark, other, subscription="zip-sub", landing_root=os.path.join(scratch, "land"))
     want = R.accepted_records(routed(spark, root)).where(F.col("subscription_id") == "zip-sub")
     assert bag(got) == bag(want)
+
+
+def test_files_older_than_a_week_are_landed(spark, scratch):
+    root, land = write_tables(spark, os.path.join(scratch, "tables"), files=2), I.Landing.below(os.path.join(scratch, "sink"))
+    I.drain(I.land_routed(spark, root, land))
+    first = I.read_routed(spark, land).count()
+    table = os.path.join(root, "broker_messages.parquet")
+    old = spark.read.schema(schemas.DELIVERY).parquet(table).coalesce(1).cache()
+    old.count()
+    old.write.mode("append").parquet(table)
+    newest = max((f for f in os.listdir(table) if f.endswith(".parquet")), key=lambda f: os.path.getmtime(os.path.join(table, f)))
+    month_ago = os.path.getmtime(os.path.join(table, newest)) - 30 * 86_400
+    os.utime(os.path.join(table, newest), (month_ago, month_ago))
+    I.drain(I.land_routed(spark, root, land))
+    assert I.read_routed(spark, land).count() == 2 * first
+
+
+def test_timed_ingest_lands_the_batch_in_flight(spark, root):
+    assert landing.timed_ingest(spark, root, seconds=0.1).count() == batch_routed_records(spark, root).count()
+
+
+def test_batch_metrics_outlast_the_progress_kept_by_the_query(spark, root):
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "3")
+    try:
+        test_batch_metrics_add_up(spark, root)
+    finally:
+        spark.conf.unset("spark.sql.streaming.numRecentProgressUpdates")
+
+
+def test_a_missing_late_row_shows_beside_an_on_time_copy(spark):
+    # Made-up deliveries of one message: one on time, one two hours late.
+    rows = "('s', timestamp'2026-03-02 10:00:00', timestamp'2026-03-02 10:00:01'), ('s', timestamp'2026-03-02 10:00:00', timestamp'2026-03-02 12:00:00')"
+    accepted = spark.sql(f"SELECT * FROM VALUES {rows} AS t(subscription_id, publish_time, received_at)")
+    on_time = accepted.where("received_at < '2026-03-02 11:00:00'")
+    assert [tuple(r) for r in streams.late_rows(accepted, accepted).collect()] == [("s", 1, 1)]
+    assert [tuple(r) for r in streams.late_rows(accepted, on_time).collect()] == [("s", 1, 0)]
+
+
+def test_batch_settings_change_how_an_ingest_lands_but_not_what(spark, root, scratch):
+    ing = next(i for i, _ in I.subscription_ingests(spark, root) if i.fmt == "json")
+    files, rows = [], []
+    for n, (quota, records) in enumerate([(1, 5), (10**9, 10**6)]):
+        ing.memory_quota, ing.flow_control = quota, records
+        land = I.Landing.below(f"{scratch}/{n}")
+        q = I.start_subscription(spark, root, ing, land)
+        I.drain(q)
+        found = I.read_landing(spark, land)
+        rows.append(bag(found))
+        files.append((len([p for p in q.recentProgress if p["numInputRows"]]), found.select("_metadata.file_path").distinct().count()))
+    assert rows[0] == rows[1]
+    assert files[0][0] > files[1][0] and files[0][1] > files[1][1]
