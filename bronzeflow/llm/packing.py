@@ -53,7 +53,28 @@ def complete(room: int, left: np.ndarray, tries: int = TRIES) -> Filling:
 
 
 def plan_sequences(counts: dict[int, int], capacity: int = CAPACITY) -> list[tuple[int, Filling]]:
-    """Fillings and how many sequences get each, for ``counts`` pieces by length."""
+    """Fillings and how many sequences get each, for ``counts`` pieces by length.
+
+    The tightest filling now can leave worse ones for later, so unless the plan needs no more
+    sequences than the tokens fill, shorter searches down to the plain best fit are tried too,
+    and the plan with the fewest sequences is taken.
+    """
+    needed = -(-sum(size * n for size, n in counts.items()) // capacity)
+    best: list[tuple[int, Filling]] | None = None
+    for tries in (TRIES, 100, 10, 5, 3, 1):
+        plan = _plan(counts, capacity, tries)
+        if best is None or _sequences(plan) < _sequences(best):
+            best = plan
+        if _sequences(best) == needed:
+            break
+    return best
+
+
+def _sequences(plan: list[tuple[int, Filling]]) -> int:
+    return sum(times for times, _ in plan)
+
+
+def _plan(counts: dict[int, int], capacity: int, tries: int) -> list[tuple[int, Filling]]:
     left = np.zeros(capacity + 1, np.int64)
     for size, n in counts.items():
         left[size] = n
@@ -61,7 +82,7 @@ def plan_sequences(counts: dict[int, int], capacity: int = CAPACITY) -> list[tup
     for size in range(capacity, 0, -1):
         while left[size]:
             left[size] -= 1
-            filling = complete(capacity - size, left)
+            filling = complete(capacity - size, left, tries)
             left[size] += 1
             pieces = defaultdict(int, {size: 1})
             for length, n in filling:

@@ -128,13 +128,17 @@ def link_fingerprints(prints: DataFrame) -> DataFrame:
 
 
 def _groups(prints: DataFrame) -> DataFrame:
-    """Per distinct fingerprint of ``prints`` (doc_id, print) the least id it is connected with."""
+    """Per distinct fingerprint of ``prints`` (doc_id, print) its group, and the least id in it.
+
+    Groups are told apart by a fingerprint, as texts that share an id may be in different ones.
+    """
     firsts = written(prints.groupBy("print").agg(F.min("doc_id").alias("first")), "fingerprints")
     roots = written(connected_components(link_fingerprints(firsts.select("print"))), "roots").withColumnRenamed("node", "print")
     linked = roots.join(firsts, "print")
     least = linked.groupBy("root").agg(F.min("first").alias("component_id"))
-    linked = roots.join(least, "root").select("print", "component_id")
-    found = firsts.join(linked, "print", "left").select("print", F.coalesce("component_id", "first").alias("component_id"))
+    linked = roots.join(least, "root")
+    least_id = F.when(F.col("root").isNull(), F.col("first")).otherwise(F.col("component_id"))
+    found = firsts.join(linked, "print", "left").select("print", F.coalesce("root", "print").alias("group"), least_id.alias("component_id"))
     return written(found, "components")
 
 
@@ -175,8 +179,7 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     prints = written(ids.select("doc_id", prints_of("text").alias("print")), "prints")
     member = prints.join(_groups(prints), "print")
     order = F.struct(F.col("doc_id").isNull(), F.col("doc_id"), F.col("print"))
-    group = F.struct(F.col("component_id").isNull(), F.coalesce("component_id", "print"))
-    kept = member.groupBy(group.alias("g")).agg(F.min(order).alias("o")).select("o.doc_id", "o.print")
+    kept = member.groupBy("group").agg(F.min(order).alias("o")).select("o.doc_id", "o.print")
     mark = "_near_duplicate_print"
     marked = docs.withColumn(mark, prints_of("text"))
     kept = written(kept, "kept")
