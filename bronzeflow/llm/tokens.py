@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 
 import numpy as np
 
 # Distinct words whose ids one Python worker keeps; beyond it the cache starts afresh.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
 VOCABULARY = "word_bpe_49k.json"
+# A full stop or comma that ends a word is a token of its own, so both words can be known already.
+# (A dotted capital I ends in a mark of its own in lower case.)
+_LAST_MARK = re.compile(r"[.,](?=[ \n]|\Z)(?<=[^\W_İ].)")
 
 
 def vocabulary_path(folder: str | None = None) -> str:
@@ -21,27 +25,47 @@ class WordEncoder:
     """Encode texts with a vocabulary that drops white space and never joins words.
 
     Such a vocabulary gives a text the ids of its space-separated words one after the
-    other, so each distinct word is encoded once.
+    other, so each distinct word is encoded once. It also reads text in lower case; plain
+    ASCII text is lowered at once, so that fewer words are distinct.
     """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a worker per core
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self._tokenizer = Tokenizer.from_file(path)
+        # Words of plain letters need no normalising, and their last token is marked.
+        self._letters = Tokenizer(self._tokenizer.model)
+        self._letters.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+        self._ends = np.zeros(self._tokenizer.get_vocab_size(), bool)
+        self._ends[[i for token, i in self._tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
         self._ids: dict[str, bytes] = {}
 
     def encode(self, text: str | None) -> np.ndarray:
         """Ids of ``text`` as little-endian unsigned 32-bit numbers; null has none."""
-        words = (text or "").replace("\n", " ").split(" ")
-        known = self._ids
-        new = list({w for w in words if w not in known})
-        if new:
-            if len(known) + len(new) > CACHED_WORDS:
-                known.clear()
-                new = list(set(words))
-            for word, found in zip(new, self._tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
-                known[word] = np.array(found.ids, "<u4").tobytes()
-        return np.frombuffer(b"".join(map(known.__getitem__, words)), "<u4")
+        text = text or ""
+        if text.isascii() and "<|" not in text:  # special tokens count only as they are written
+            text = text.lower()
+        words = _LAST_MARK.sub(r" \g<0>", text).replace("\n", " ").split(" ")
+        found = list(map(self._ids.get, words))
+        if None in found:
+            self._learn({word for word, ids in zip(words, found, strict=True) if ids is None})
+            found = [self._ids[word] if ids is None else ids for word, ids in zip(words, found, strict=True)]
+        return np.frombuffer(b"".join(found), "<u4")
+
+    def _learn(self, new: set[str]) -> None:
+        if len(self._ids) + len(new) > CACHED_WORDS:
+            self._ids.clear()
+        plain = [word for word in new if word.isascii() and word.isalpha()]
+        if plain:
+            (encoded,) = self._letters.encode_batch_fast([" ".join(plain).lower()], add_special_tokens=False)
+            ids = np.array(encoded.ids, "<u4")
+            ends = (4 * np.flatnonzero(self._ends[ids]) + 4).tolist()
+            raw = ids.tobytes()
+            self._ids.update((word, raw[start:end]) for word, start, end in zip(plain, [0, *ends], ends, strict=False))
+        other = [word for word in new if word not in self._ids]
+        for word, encoded in zip(other, self._tokenizer.encode_batch_fast(other, add_special_tokens=False), strict=True):
+            self._ids[word] = np.array(encoded.ids, "<u4").tobytes()
 
 
 @functools.cache
