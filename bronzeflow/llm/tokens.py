@@ -5,15 +5,18 @@ from __future__ import annotations
 import functools
 import os
 import re
+from unicodedata import is_normalized
 
 import numpy as np
 
 # Distinct words whose ids one Python worker keeps; beyond it the cache starts afresh.
 CACHED_WORDS = 1_000_000
 VOCABULARY = "word_bpe_49k.json"
-# A full stop or comma that ends a word is a token of its own, so both words can be known already.
+# Punctuation at the end of a word has tokens of its own, so both parts can be known already.
 # (A dotted capital I ends in a mark of its own in lower case.)
-_LAST_MARK = re.compile(r"[.,](?=[ \n]|\Z)(?<=[^\W_İ].)")
+_LAST_MARKS = re.compile(r"[!-/:-@\[-`{-~](?<=[^\W_İ].)[!-/:-@\[-`{-~]*(?=[ \n]|\Z)")
+# Capitals whose lower case depends on their neighbours, or is more than a letter.
+_ODD_CAPITALS = re.compile("[İΣ]")
 
 
 def vocabulary_path(folder: str | None = None) -> str:
@@ -34,9 +37,11 @@ class WordEncoder:
         from tokenizers import Tokenizer, pre_tokenizers
 
         self._tokenizer = Tokenizer.from_file(path)
-        # Words of plain letters need no normalising, and their last token is marked.
+        # Words of letters alone need no further rules, and their last token is marked.
         self._letters = Tokenizer(self._tokenizer.model)
-        self._letters.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+        self._letters.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
+        )
         self._ends = np.zeros(self._tokenizer.get_vocab_size(), bool)
         self._ends[[i for token, i in self._tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
         self._ids: dict[str, bytes] = {}
@@ -44,9 +49,9 @@ class WordEncoder:
     def encode(self, text: str | None) -> np.ndarray:
         """Ids of ``text`` as little-endian unsigned 32-bit numbers; null has none."""
         text = text or ""
-        if text.isascii() and "<|" not in text:  # special tokens count only as they are written
-            text = text.lower()
-        words = _LAST_MARK.sub(r" \g<0>", text).replace("\n", " ").split(" ")
+        if "<|" not in text:  # special tokens count only as they are written
+            text = _LAST_MARKS.sub(r" \g<0>", text.lower() if text.isascii() else text)
+        words = text.replace("\n", " ").split(" ")
         found = list(map(self._ids.get, words))
         if None in found:
             self._learn({word for word, ids in zip(words, found, strict=True) if ids is None})
@@ -56,9 +61,10 @@ class WordEncoder:
     def _learn(self, new: set[str]) -> None:
         if len(self._ids) + len(new) > CACHED_WORDS:
             self._ids.clear()
-        plain = [word for word in new if word.isascii() and word.isalpha()]
-        if plain:
-            (encoded,) = self._letters.encode_batch_fast([" ".join(plain).lower()], add_special_tokens=False)
+        plain = [word for word in new if word.isalpha() and not _ODD_CAPITALS.search(word)]
+        lower = " ".join(plain).lower()
+        if plain and is_normalized("NFC", lower):
+            (encoded,) = self._letters.encode_batch_fast([lower], add_special_tokens=False)
             ids = np.array(encoded.ids, "<u4")
             ends = (4 * np.flatnonzero(self._ends[ids]) + 4).tolist()
             raw = ids.tobytes()
