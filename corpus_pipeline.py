@@ -6,6 +6,7 @@ Each stage reads what the one before it wrote, so a failed stage can be run agai
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bronzeflow.llm import decontaminate, packing, pii, quality, simhash
 from bronzeflow.llm.tables import written
@@ -28,7 +29,7 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The same documents with personal data masked."""
-    return pii.mask_personal_data(docs)
+    return pii.mask_personal_data(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
