@@ -48,13 +48,14 @@ def unlanded_messages(expected: DataFrame, landed: DataFrame) -> DataFrame:
     return expected.join(landed.select(*KEY), KEY, "left_anti").select(*KEY, "publish_time", "deliveries")
 
 
-def landed_not_expected(expected: DataFrame, landed: DataFrame, routed: DataFrame) -> DataFrame:
+def landed_not_expected(landed: DataFrame, routed: DataFrame) -> DataFrame:
     """Landed keys current routing would not accept, with the route it gives them."""
-    extra = landed.join(expected.select(*KEY), KEY, "left_anti")
     routes = routed.groupBy(*KEY).agg(
-        F.min_by(F.struct("route", "reason"), F.col("ack_id")).alias("_r")
+        F.max(F.col("route") == F.lit(ACCEPT)).alias("_accepted"),
+        F.min_by(F.struct("route", "reason"), F.col("ack_id")).alias("_r"),
     )
-    return extra.join(routes, KEY, "left").select(
+    extra = landed.join(routes, KEY, "left").where(~F.coalesce("_accepted", F.lit(False)))
+    return extra.select(
         *KEY,
         F.coalesce(F.col("_r.route"), F.lit("no_delivery")).alias("route"),
         F.col("_r.reason").alias("reason"),
@@ -62,44 +63,36 @@ def landed_not_expected(expected: DataFrame, landed: DataFrame, routed: DataFram
     )
 
 
+RECONCILED = ("expected", "landed", "missing", "unexpected", "duplicated", "landed_rows")
+
+
 def landing_reconciliation(expected: DataFrame, landed: DataFrame) -> DataFrame:
-    """Expected and landed keys meet in one full outer join on the message key; both
-    per-day sides are aggregated from that one join, so the routed input is computed
-    and shuffled once."""
+    """Expected and landed keys meet in one full outer join on the message key; each joined
+    row then counts for its expected and for its landed day, so the input is routed once."""
     exp = expected.select(*KEY, C.utc_date("publish_time").alias("publish_date"), F.lit(True).alias("_exp"))
     lan = landed.select(
         *KEY, C.utc_date("landed_publish_time").alias("_landed_date"), "rows", F.lit(True).alias("_lan")
     )
-    both = exp.join(lan, KEY, "full")
-    exp_side = (
-        both.where(F.col("_exp"))
-        .groupBy("subscription_id", "publish_date")
-        .agg(
-            F.count(F.lit(1)).alias("expected"),
-            F.sum(F.when(F.col("_lan").isNull(), 1).otherwise(0)).cast("long").alias("missing"),
-        )
+    is_exp, is_lan = F.col("_exp").isNotNull(), F.col("_lan").isNotNull()
+    of_day = lambda date, **counts: F.struct(
+        F.col(date).alias("publish_date"), *(F.lit(counts.get(c, 0)).cast("long").alias(c) for c in RECONCILED)
     )
-    lan_side = (
-        both.where(F.col("_lan"))
-        .groupBy("subscription_id", F.col("_landed_date").alias("publish_date"))
-        .agg(
-            F.count(F.lit(1)).alias("landed"),
-            F.sum(F.when(F.col("_exp").isNull(), 1).otherwise(0)).cast("long").alias("unexpected"),
-            F.sum(F.when(F.col("rows") >= 2, 1).otherwise(0)).cast("long").alias("duplicated"),
-            F.sum("rows").cast("long").alias("landed_rows"),
-        )
+    parts = F.array(
+        F.when(is_exp, of_day("publish_date", expected=1, missing=(~is_lan).cast("long"))),
+        F.when(
+            is_lan,
+            of_day(
+                "_landed_date",
+                landed=1,
+                unexpected=(~is_exp).cast("long"),
+                duplicated=(F.col("rows") >= 2).cast("long"),
+                landed_rows=F.col("rows"),
+            ),
+        ),
     )
-    out = exp_side.join(lan_side, ["subscription_id", "publish_date"], "full")
-    zero = F.lit(0).cast("long")
-    return out.select(
-        "subscription_id",
-        "publish_date",
-        F.coalesce("expected", zero).alias("expected"),
-        F.coalesce("landed", zero).alias("landed"),
-        F.coalesce("missing", zero).alias("missing"),
-        F.coalesce("unexpected", zero).alias("unexpected"),
-        F.coalesce("duplicated", zero).alias("duplicated"),
-        F.coalesce("landed_rows", zero).alias("landed_rows"),
+    days = exp.join(lan, KEY, "full").select("subscription_id", F.explode(parts).alias("_day")).where("_day is not null")
+    return days.groupBy("subscription_id", F.col("_day.publish_date").alias("publish_date")).agg(
+        *(F.sum(F.col("_day")[c]).alias(c) for c in RECONCILED)
     )
 
 

@@ -28,7 +28,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -49,16 +49,17 @@ DEFAULT_CHUNK_ROWS = 1_000_000
 DEFAULT_CHAIN_GROUP = 256
 
 
-def quota_sequence(routed: DataFrame, *extra) -> DataFrame:
+def quota_sequence(routed: DataFrame, *extra, dead_letters: bool = False) -> DataFrame:
     """Rows that take part in batching: accept and drop rows, with their byte size.
 
     ``size`` is the record size on accept rows and 0 on drops, which count towards the
-    row limit only. ``extra`` columns are carried along.
+    row limit only. ``extra`` columns are carried along. ``dead_letters`` take no part, but
+    can be kept to be set aside later.
     """
     size = F.when(
         F.col("route") == ACCEPT, C.record_size(F.col("text"), F.col("message_id"), F.col("attributes"))
     ).otherwise(F.lit(0).cast("long"))
-    return routed.where(F.col("route") != DEADLETTER).select(
+    return routed.where(F.lit(dead_letters) | (F.col("route") != DEADLETTER)).select(
         "ack_id",
         "topic_id",
         "subscription_id",
@@ -81,7 +82,11 @@ def rank_sequence(seq: DataFrame, shard_cols: list[str] = SHARD) -> DataFrame:
     shuffle), so an input that decodes payloads in Python is materialised first, in
     its narrow batching shape, and the decoding runs once.
     """
-    return rank_in_groups(sort_globally(cut_lineage(seq), shard_cols, ORDER), shard_cols).drop("_pos", "_part")
+    return _ranked(cut_lineage(seq), shard_cols)
+
+
+def _ranked(materialised: DataFrame, shard_cols: list[str] = SHARD) -> DataFrame:
+    return rank_in_groups(sort_globally(materialised, shard_cols, ORDER), shard_cols).drop("_pos", "_part")
 
 
 def _next_starts(sizes: np.ndarray, quota: int, limit: int, n: int) -> np.ndarray:
@@ -304,16 +309,21 @@ def assign_quota_batches(
 
 
 def batch_by_quota(routed: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
-    """Batch numbers of every routed delivery; dead letters get null."""
-    seq = quota_sequence(routed)
-    batched = assign_quota_batches(rank_sequence(seq), SHARD, chunk_rows)
-    dead = routed.where(F.col("route") == DEADLETTER).select(
-        "ack_id", "topic_id", "subscription_id", C.utc_date("publish_time").alias("publish_date"), "route",
-        F.lit(None).cast("long").alias("batch_no"),
-    )
+    """Batch numbers of every routed delivery; dead letters get null. Payloads are decoded once."""
+    rows = cut_lineage(quota_sequence(routed, dead_letters=True))
+    is_dead = F.col("route") == DEADLETTER
+    batched = assign_quota_batches(_ranked(rows.where(~is_dead)), SHARD, chunk_rows)
+    dead = rows.where(is_dead).select("ack_id", *SHARD, "route", F.lit(None).cast("long").alias("batch_no"))
     return batched.select("ack_id", *SHARD, "route", "batch_no").unionByName(dead)
 
 
+def batches_with(routed: DataFrame, payload: Column, name: str, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """As :func:`batches_of`, with a large column ``name`` that joins in after batches are cut."""
+    rows = cut_lineage(quota_sequence(routed, payload.alias(name), F.monotonically_increasing_id().alias("_row")))
+    batched = assign_quota_batches(_ranked(rows.drop(name)), SHARD, chunk_rows)
+    return batched.join(rows.select("_row", name), "_row").drop("_row")
+
+
 def batches_of(routed: DataFrame, *extra, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Accept and drop rows with ``size``, ``quota``, ``limit``, ``rank`` and ``batch_no``."""
     return assign_quota_batches(rank_sequence(quota_sequence(routed, *extra)), SHARD, chunk_rows)

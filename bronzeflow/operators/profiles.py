@@ -229,16 +229,19 @@ def payload_shapes(accepted: DataFrame) -> DataFrame:
 
 
 def payload_key_profile(shaped: DataFrame) -> DataFrame:
+    """Members of each topic's payload objects; every object also adds a row without a member,
+    so objects are counted in the same pass."""
     objects = shaped.where(F.col("json_type") == "object")
-    per_topic = objects.groupBy("topic_id").agg(F.count(F.lit(1)).alias("_objects"))
-    pairs = objects.select("topic_id", F.explode("member_types").alias("member", "type"))
-    prof = pairs.groupBy("topic_id", "member").agg(
+    whole = F.array(F.struct(F.lit(None).cast("string").alias("key"), F.lit(None).cast("string").alias("value")))
+    members = F.concat(F.map_entries("member_types"), whole)
+    prof = objects.select("topic_id", F.inline(members).alias("member", "type")).groupBy("topic_id", "member").agg(
         F.count(F.lit(1)).alias("records"),
         F.sum(F.when(F.col("type") == "null", 1).otherwise(0)).cast("long").alias("null_records"),
         F.array_sort(F.collect_set("type")).alias("types"),
     )
-    return prof.join(per_topic, "topic_id").select(
-        "topic_id", "member", "records", "null_records", "types", (F.col("records") / F.col("_objects")).alias("share")
+    in_topic = F.max(F.when(F.col("member").isNull(), F.col("records"))).over(Window.partitionBy("topic_id"))
+    return prof.withColumn("share", F.col("records") / in_topic).where(F.col("member").isNotNull()).select(
+        "topic_id", "member", "records", "null_records", "types", "share"
     )
 
 

@@ -31,7 +31,7 @@ def landed_not_expected(spark: SparkSession, root: str) -> DataFrame:
     """Landed keys current routing would not accept, with the route it gives them."""
     t = Tables(spark, root)
     r = _json_routed(t)
-    return audit.landed_not_expected(audit.expected_keys(r), audit.landed_keys(t.legacy_records), r)
+    return audit.landed_not_expected(audit.landed_keys(t.legacy_records), r)
 
 
 def landing_reconciliation(spark: SparkSession, root: str) -> DataFrame:

@@ -42,7 +42,7 @@ def flush_reasons(spark: SparkSession, root: str) -> DataFrame:
 
 def pack_batches(spark: SparkSession, root: str) -> DataFrame:
     """Each batch's accepted records folded into one JSON array, in order."""
-    batched = batching.batches_of(routed(spark, root), R.record_json().alias("json"))
+    batched = batching.batches_with(routed(spark, root), R.record_json(), "json")
     return batching.pack_batches(batched)
 
 
