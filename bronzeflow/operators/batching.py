@@ -350,8 +350,8 @@ def pack_batches(batched: DataFrame) -> DataFrame:
 
 def quota_sweep(routed: DataFrame, quotas: list[int], chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Batches per subscription under several memory quotas, from one ranking of the rows."""
-    ranked = rank_sequence(quota_sequence(routed))
-    scenarios = ranked.drop("quota").withColumn("quota", F.explode(F.array(*[F.lit(int(q)).cast("long") for q in quotas])))
+    ranked = rank_sequence(quota_sequence(routed)).select(*SHARD, "rank", "size", "limit", "route")
+    scenarios = ranked.withColumn("quota", F.explode(F.array(*[F.lit(int(q)).cast("long") for q in quotas])))
     batched = assign_quota_batches(scenarios, [*SHARD, "quota"], chunk_rows)
     per_batch = batched.groupBy(*SHARD, "quota", "batch_no").agg(
         F.sum(F.when(F.col("route") == ACCEPT, 1).otherwise(0)).alias("_records"),

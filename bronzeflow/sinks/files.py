@@ -111,7 +111,9 @@ def csv_records(records: DataFrame) -> DataFrame:
 
 
 def _writer(df: DataFrame, mode: str, max_records_per_file: int | None):
-    w = df.write.mode(mode).partitionBy(*LAYOUT)
+    # Gather each folder's rows, else every task writes a small file into every folder. Folders
+    # with many rows are still split by size.
+    w = df.hint("rebalance", *map(F.col, LAYOUT)).write.mode(mode).partitionBy(*LAYOUT)
     if max_records_per_file:
         w = w.option("maxRecordsPerFile", int(max_records_per_file))
     return w

@@ -26,9 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from bronzeflow.functions import columns as C
 from bronzeflow.operators import routing as R
 from bronzeflow.session import path_exists
-from bronzeflow.streaming.ingest import Landing, drain, routed_stream
-
-BATCH_COLUMN = "batch_id"
+from bronzeflow.streaming.ingest import BATCH_COLUMN, Landing, drain, guard_sink, routed_stream
 
 
 def start_partials(
@@ -39,6 +37,7 @@ def start_partials(
 ) -> StreamingQuery:
     """Write ``partial(batch)`` of every micro-batch to its own folder below the sink."""
     sink = landing.sink
+    guard_sink(stream.sparkSession, landing)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         partial(batch).write.mode("overwrite").parquet(f"{sink}/{BATCH_COLUMN}={batch_id}")

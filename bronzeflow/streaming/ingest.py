@@ -33,6 +33,10 @@ from bronzeflow.sources import Tables
 log = logging.getLogger(__name__)
 
 
+# Folder of one micro-batch's partial totals below the sink of a running aggregate.
+BATCH_COLUMN = "batch_id"
+
+
 class SinkInUse(RuntimeError):
     """A sink already written by another checkpoint; a new one would land rows twice."""
 
@@ -59,10 +63,12 @@ def guard_sink(spark: SparkSession, landing: Landing) -> None:
     """Refuse to start a new checkpoint on a sink that already holds committed batches.
 
     The sink's log folder appears when a query starts; only entries in it mean batches
-    were committed. Offsets are logged before a batch writes, so any checkpoint that
+    were committed. Transaction-logged tables and partial totals are known by their folders. Offsets are logged before a batch writes, so any checkpoint that
     wrote to this sink has offsets of its own.
     """
-    used = bool(_log_entries(spark, f"{landing.sink}/_spark_metadata"))
+    used = bool(_log_entries(spark, f"{landing.sink}/_spark_metadata")) or any(
+        name == "_delta_log" or name.startswith(f"{BATCH_COLUMN}=") for name in list_files(spark, landing.sink)
+    )
     resumed = bool(_log_entries(spark, f"{landing.checkpoint}/offsets"))
     if used and not resumed:
         raise SinkInUse(

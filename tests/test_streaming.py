@@ -200,3 +200,11 @@ def test_batch_settings_change_how_an_ingest_lands_but_not_what(spark, root, scr
         files.append((len([p for p in q.recentProgress if p["numInputRows"]]), found.select("_metadata.file_path").distinct().count()))
     assert rows[0] == rows[1]
     assert files[0][0] > files[1][0] and files[0][1] > files[1][1]
+
+
+def test_a_new_checkpoint_is_refused_on_used_partials(spark, root, scratch):
+    first = I.Landing.below(scratch)
+    totals = bag(A.run_tenant_counts(spark, root, first))
+    assert bag(A.run_tenant_counts(spark, root, first)) == totals
+    with pytest.raises(I.SinkInUse):
+        A.run_tenant_counts(spark, root, I.Landing(first.sink, f"{scratch}/another_checkpoint"))
