@@ -211,7 +211,7 @@ def json_shape(text: str | None):
     return kind, members, types
 
 
-def _exact(number: str) -> Decimal:
+def exact(number: str) -> Decimal:
     """A number with a fraction or exponent, exactly; beyond Decimal's range only its size matters."""
     try:
         return Decimal(number)
@@ -224,7 +224,7 @@ def json_int_field(text: str | None, field: str):
     if text is None:
         return None, "no_data"
     try:
-        value = parse_json(text, _exact)
+        value = parse_json(text, exact)
     except ValueError:
         return None, "not_object"
     except RecursionError:

@@ -187,6 +187,54 @@ def legacy_landing_repair(legacy: DataFrame, subscriptions: DataFrame) -> DataFr
     )
 
 
+def complete_landing(legacy: DataFrame, accepted: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """One record for every message that the older sink landed or should have landed.
+
+    The first landed copy whose payload can be read is kept (``landed``). A message without
+    one is ``restored`` from its first accepted delivery; if there is none either, its record
+    is ``damaged`` and has no data. Copies and deliveries meet in one aggregate per message.
+    """
+    subs = json_sink_subscriptions(subscriptions).select(
+        "subscription_id", "topic_id", F.coalesce("decompress", F.lit(False)).alias("_zipped")
+    )
+    copies = legacy.where(F.col("message_id").isNotNull()).drop("topic_id").join(subs, "subscription_id")
+    copies = copies.withColumn("_text", udfs.literal_payload(F.col("data"), F.col("_zipped"))["text"])
+    no_text, no_time = F.lit(None).cast("string"), F.lit(None).cast("timestamp")
+
+    def candidate(source, text, meta, file, at, tie, landed_time, delivered_time):
+        order = F.struct(source.alias("source"), file.alias("file"), at.alias("at"), tie.alias("tie"))
+        record = F.struct(text.alias("data"), meta.alias("meta_data"))
+        times = landed_time.alias("landed_time"), delivered_time.alias("delivered_time")
+        return ["topic_id", "subscription_id", "message_id", order.alias("order"), record.alias("record"), *times]
+
+    c = F.col
+    landed = copies.select(
+        *candidate(
+            F.when(c("_text").isNotNull(), 1).otherwise(3), c("_text"), c("meta_data"), c("file_path"), no_time, c("data"),
+            C.parse_publish_text("publish_time"), no_time,
+        )
+    )
+    delivered = accepted.join(subs.select("subscription_id"), "subscription_id", "left_semi").select(
+        *candidate(F.lit(2), c("text"), c("attributes"), no_text, c("received_at"), c("ack_id"), no_time, c("publish_time"))
+    )
+    first_delivery = F.when(c("order.source") == 2, c("order"))
+    messages = landed.unionByName(delivered).groupBy(*KEY).agg(
+        F.min("order.source").alias("source"),
+        F.min_by("record", "order").alias("record"),
+        F.coalesce(F.min("landed_time"), F.min_by("delivered_time", first_delivery)).alias("publish_time"),
+    )
+    return messages.select(
+        "topic_id",
+        "subscription_id",
+        "message_id",
+        F.element_at(F.array(*map(F.lit, ("landed", "restored", "damaged"))), c("source")).alias("source"),
+        "record.data",
+        "record.meta_data",
+        "publish_time",
+        C.utc_date("publish_time").alias("publish_date"),
+    )
+
+
 def drop_redeliveries(records: DataFrame, order_cols=("received_at", "ack_id"), keep=None) -> DataFrame:
     """One row per message key: the delivery first in ``order_cols`` (an aggregate, not a window)."""
     keep = keep or [c for c in records.columns if c not in KEY]

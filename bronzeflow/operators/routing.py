@@ -154,6 +154,25 @@ def route_deliveries(
     return df.withColumn("route", route).withColumn("reason", reason).drop("error", "listed")
 
 
+def mark_dropped(deliveries: DataFrame, subscriptions: DataFrame, allowlist: DataFrame) -> DataFrame:
+    """Deliveries of known subscriptions with ``dropped``: routing drops them for their tenant.
+
+    No payload is looked at.
+    """
+    settings = subscription_settings(subscriptions, allowlist).select("subscription_id", "filtered")
+    df = deliveries.join(settings, "subscription_id").withColumn("tenant", C.tenant("attributes"))
+    dropped = F.col("filtered") & F.col("tenant").isNotNull() & ~F.col("listed")
+    return mark_listed(df, allowlist).select(*deliveries.columns, dropped.alias("dropped"))
+
+
+def newly_admitted(
+    deliveries: DataFrame, before: tuple[DataFrame, DataFrame], after: tuple[DataFrame, DataFrame]
+) -> DataFrame:
+    """Deliveries that the settings and allow-list ``before`` drop, and those ``after`` do not."""
+    held_back = mark_dropped(deliveries, *before).where("dropped").drop("dropped")
+    return mark_dropped(held_back, *after).where("not dropped").drop("dropped")
+
+
 def route_labels(routed: DataFrame) -> DataFrame:
     return routed.select("ack_id", "message_id", "subscription_id", "route", "reason")
 

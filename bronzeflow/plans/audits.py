@@ -67,6 +67,13 @@ def legacy_landing_repair(spark: SparkSession, root: str) -> DataFrame:
     return audit.legacy_landing_repair(t.legacy_records, t.subscriptions)
 
 
+def complete_legacy_landing(spark: SparkSession, root: str) -> DataFrame:
+    """The older sink's files as one complete table: repaired, without copies, losses restored."""
+    t = Tables(spark, root)
+    accepted = _json_routed(t).where(F.col("route") == R.ACCEPT)
+    return audit.complete_landing(t.legacy_records, accepted, t.subscriptions)
+
+
 def drop_redeliveries(spark: SparkSession, root: str) -> DataFrame:
     """One accepted record per message key: the earliest delivery (ties: smallest ack id)."""
     t = Tables(spark, root)

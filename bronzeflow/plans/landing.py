@@ -15,7 +15,7 @@ from bronzeflow.operators import routing as R
 from bronzeflow.plans.routing import routed
 from bronzeflow.session import run_folder
 from bronzeflow.sinks import files as S
-from bronzeflow.sources import Tables
+from bronzeflow.sources import Tables, read_later_allowlist, read_later_subscriptions
 from bronzeflow.sources import read_messages as _read_messages
 from bronzeflow.streaming import ingest as I
 
@@ -113,6 +113,24 @@ def backfill_bronze(spark: SparkSession, root: str, path: str | None = None) ->
     return S.read_json(spark, path)
 
 
+def backfill_admitted_tenants(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Past deliveries of tenants that the later allow-lists admit, landed beside the rest.
+
+    ``path`` is the table of routed records that the ingest keeps; without it, one is landed
+    first. Deliveries that the table holds already are not landed again, so the job can be
+    repeated, also after it died half way.
+    """
+    t = Tables(spark, root)
+    if path is None:
+        path = f"{run_folder(spark, 'admitted')}/table"
+        S.append_delivered(R.bronze_records(routed(spark, root)), path)
+    later = read_later_subscriptions(spark, root), read_later_allowlist(spark, root)
+    admitted = R.newly_admitted(t.deliveries, (t.subscriptions, t.allowlist), later)
+    missing = admitted.join(S.read_delivered(spark, path).select("ack_id"), "ack_id", "left_anti")
+    S.append_delivered(R.bronze_records(R.route_deliveries(missing, *later)), path)
+    return S.read_delivered(spark, path).join(admitted.select("ack_id"), "ack_id", "left_semi")
+
+
 # ---------------------------------------------------------------- layout and manifests
 
 

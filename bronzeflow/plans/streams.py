@@ -61,6 +61,12 @@ def stream_deadletter_alerts(spark: SparkSession, root: str, threshold: float =
     return A.deadletter_alerts(totals, threshold)
 
 
+def stream_current_state(spark: SparkSession, root: str) -> DataFrame:
+    """Latest accepted message of every ordering key, whatever order deliveries come in."""
+    state = A.run_current_state(spark, root, I.Landing.fresh(spark, "current_state"))
+    return state.select("subscription_id", "ordering_key", "message_id", "publish_time", "data")
+
+
 DEDUPED_RECORD = T.StructType([*schemas.RECORD.fields, T.StructField("received_at", T.TimestampType())])
 
 

@@ -86,6 +86,9 @@ ROUTED_RECORD = T.StructType(
 
 ROUTED_COLUMNS = [f.name for f in ROUTED_RECORD.fields]
 
+# A routed record with its delivery handle, for tables that must tell deliveries apart.
+DELIVERED_RECORD = T.StructType([DELIVERY["ack_id"], *ROUTED_RECORD.fields])
+
 # A bronze record with the payload's top-level members as a string map, for table output.
 TABLE_RECORD = T.StructType(
     [RECORD.fields[0], T.StructField("data_map", _STR_MAP)] + RECORD.fields[1:]

@@ -135,6 +135,11 @@ def append_table(records: DataFrame, path: str, fmt: str | None = None) -> None:
     _writer(table_records(records), "append", None).format(fmt).save(path)
 
 
+def append_delivered(records: DataFrame, path: str) -> None:
+    """Append routed records that keep their ``ack_id`` to the parquet table at ``path``."""
+    _writer(records.select(*schemas.DELIVERED_RECORD.fieldNames()), "append", None).parquet(path)
+
+
 def replace_partitions(records: DataFrame, path: str) -> None:
     """Write JSON records, replacing only the layout folders the input touches.
 
@@ -176,6 +181,10 @@ def read_table(spark: SparkSession, path: str, fmt: str | None = None) -> DataFr
     return _in_order(spark.read.format(fmt).schema(schemas.TABLE_RECORD).load(path), schemas.TABLE_RECORD)
 
 
+def read_delivered(spark: SparkSession, path: str) -> DataFrame:
+    return _in_order(spark.read.schema(schemas.DELIVERED_RECORD).parquet(path), schemas.DELIVERED_RECORD)
+
+
 def read_sink(spark: SparkSession, path: str, fmt: str) -> DataFrame:
     """Records of a sink in the shape of its format."""
     if fmt == "json":

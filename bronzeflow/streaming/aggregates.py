@@ -6,10 +6,15 @@ between the write and the checkpoint commit, takes the same input and overwrites
 same folder, so every batch counts exactly once. The current totals are a second,
 small aggregation over the partials, available at any time while the stream runs.
 
+Partials are merged as they are written: every second batch takes in the one before it,
+every fourth the three before it, and so on. After n batches about log2(n) folders hold
+everything, and a row was written again at most as often. Which folders a batch takes in
+follows from its number alone, so a replayed batch writes the same again.
+
 Why not Spark's stateful streaming aggregation: deliveries arrive in any publish and
 receipt order, so any watermark would drop late rows, and without one the state store
 keeps every group forever inside the checkpoint. Here the state is an ordinary table
-of partials, compacted by the final aggregation, and nothing is ever late.
+of partials, and nothing is ever late.
 
 Distinct counts stay exact by keeping the partials at key level (one row per group and
 distinct key per batch); the final step counts keys after summing them.
@@ -25,22 +30,51 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bronzeflow.functions import columns as C
 from bronzeflow.operators import routing as R
-from bronzeflow.session import path_exists
+from bronzeflow.session import list_files, path_exists
 from bronzeflow.streaming.ingest import BATCH_COLUMN, Landing, drain, guard_sink, routed_stream
 
 
+def _taken_in(batch_id: int) -> list[int]:
+    """Earlier batches whose folders the folder of ``batch_id`` takes in."""
+    n, earlier, step = batch_id + 1, [], 1
+    while n % (2 * step) == 0:
+        earlier.append(batch_id - step)
+        step *= 2
+    return earlier
+
+
+def _holding_all(last: int) -> list[int]:
+    """Batches whose folders together hold every batch up to ``last``."""
+    n, holding = last + 1, []
+    while n > 0:
+        holding.append(n - 1)
+        n &= n - 1
+    return holding
+
+
+def _folder(landing: Landing, batch_id: int) -> str:
+    return f"{landing.sink}/{BATCH_COLUMN}={batch_id}"
+
+
 def start_partials(
     stream: DataFrame,
     partial: Callable[[DataFrame], DataFrame],
+    merge: Callable[[DataFrame], DataFrame],
     landing: Landing,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Write ``partial(batch)`` of every micro-batch to its own folder below the sink."""
-    sink = landing.sink
+    """Write ``partial(batch)`` of every micro-batch to its own folder below the sink.
+
+    ``merge`` reduces the rows of several partials to one partial of the same columns.
+    """
     guard_sink(stream.sparkSession, landing)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        partial(batch).write.mode("overwrite").parquet(f"{sink}/{BATCH_COLUMN}={batch_id}")
+        rows = partial(batch)
+        earlier = [_folder(landing, b) for b in _taken_in(batch_id)]
+        if earlier:
+            rows = merge(rows.unionByName(batch.sparkSession.read.schema(rows.schema).parquet(*earlier)))
+        rows.write.mode("overwrite").parquet(_folder(landing, batch_id))
 
     return (
         stream.writeStream.foreachBatch(write_batch)
@@ -51,10 +85,12 @@ def start_partials(
 
 
 def read_partials(spark: SparkSession, landing: Landing, schema) -> DataFrame:
-    """All partials written so far (empty before the first batch)."""
-    if not path_exists(spark, landing.sink):
+    """The partials that hold all batches written so far (empty before the first)."""
+    ids = [int(name.partition("=")[2]) for name in list_files(spark, landing.sink) if name.startswith(f"{BATCH_COLUMN}=")]
+    written = [b for b in ids if path_exists(spark, f"{_folder(landing, b)}/_SUCCESS")]
+    if not written:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(landing.sink)
+    return spark.read.schema(schema).parquet(*(_folder(landing, b) for b in _holding_all(max(written))))
 
 
 # ---------------------------------------------------------------- per-tenant counts
@@ -74,10 +110,14 @@ def tenant_partials(batch: DataFrame) -> DataFrame:
 TENANT_PARTIAL_SCHEMA = "subscription_id string, tenant_id string, message_id string, deliveries bigint"
 
 
+def tenant_messages(partials: DataFrame) -> DataFrame:
+    """Accepted deliveries per subscription, tenant and message over several partials."""
+    return partials.groupBy(*TENANT_KEYS, "message_id").agg(F.sum("deliveries").alias("deliveries"))
+
+
 def tenant_totals(partials: DataFrame) -> DataFrame:
     """Accepted deliveries and distinct messages per subscription and tenant."""
-    per_message = partials.groupBy(*TENANT_KEYS, "message_id").agg(F.sum("deliveries").alias("deliveries"))
-    return per_message.groupBy(*TENANT_KEYS).agg(
+    return tenant_messages(partials).groupBy(*TENANT_KEYS).agg(
         F.sum("deliveries").cast("long").alias("accepted"), F.count(F.lit(1)).alias("messages")
     )
 
@@ -120,13 +160,53 @@ def deadletter_alerts(totals: DataFrame, threshold: float) -> DataFrame:
     return totals.select(*HOUR_KEYS, "deliveries", "dead_letters", (share > F.lit(float(threshold))).alias("alert"))
 
 
+# ---------------------------------------------------------------- current state
+
+
+STATE_KEYS = ["subscription_id", "ordering_key"]
+
+STATE_SCHEMA = (
+    "subscription_id string, ordering_key string, message_id string, publish_time timestamp, "
+    "received_at timestamp, ack_id string, data string"
+)
+
+
+def _descending(text: str) -> Column:
+    """A text that sorts the other way round, by code point."""
+    return F.concat(F.translate(F.hex(text), "0123456789ABCDEF", "FEDCBA9876543210"), F.lit("~"))
+
+
+def latest_states(rows: DataFrame) -> DataFrame:
+    """Per subscription and ordering key the delivery published last.
+
+    Of those published together the greatest message id counts, received first, with the
+    smallest ack id. Each task keeps one row per key before the shuffle.
+    """
+    order = F.struct("publish_time", "message_id", -F.unix_micros("received_at"), _descending("ack_id"))
+    newest = F.max_by(F.struct("message_id", "publish_time", "received_at", "ack_id", "data"), order)
+    return rows.groupBy(*STATE_KEYS).agg(newest.alias("newest")).select(*STATE_KEYS, "newest.*")
+
+
+def state_partials(batch: DataFrame) -> DataFrame:
+    """Latest accepted delivery of every ordering key in one micro-batch."""
+    keyed = batch.where((F.col("route") == R.ACCEPT) & (F.col("ordering_key") != ""))
+    return latest_states(keyed.withColumn("data", F.col("text")))
+
+
 # ---------------------------------------------------------------- jobs
 
 
+def run_current_state(spark: SparkSession, root: str, landing: Landing, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the deliveries through routing, keep each ordering key's latest, return them."""
+    stream = routed_stream(spark, root, max_files_per_trigger=max_files_per_trigger)
+    drain(start_partials(stream, state_partials, latest_states, landing))
+    return latest_states(read_partials(spark, landing, STATE_SCHEMA))
+
+
 def run_tenant_counts(spark: SparkSession, root: str, landing: Landing, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the deliveries through routing, keep per-tenant partials, return the totals."""
     stream = routed_stream(spark, root, max_files_per_trigger=max_files_per_trigger)
-    drain(start_partials(stream, tenant_partials, landing))
+    drain(start_partials(stream, tenant_partials, tenant_messages, landing))
     return tenant_totals(read_partials(spark, landing, TENANT_PARTIAL_SCHEMA))
 
 
@@ -140,5 +220,5 @@ def run_hourly(
         from bronzeflow.sources import Tables
 
         stream = Tables(spark, root).delivery_stream(max_files_per_trigger=max_files_per_trigger)
-    drain(start_partials(stream, hourly_partials, landing))
+    drain(start_partials(stream, hourly_partials, hourly_totals, landing))
     return hourly_totals(read_partials(spark, landing, HOURLY_PARTIAL_SCHEMA))

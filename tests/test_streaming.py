@@ -81,7 +81,7 @@ def test_stream_tenant_counts_match_brute_force(spark, root):
 def test_partials_replayed_batch_counts_once(spark, root, scratch):
     land = I.Landing.below(scratch)
     stream = I.routed_stream(spark, root, max_files_per_trigger=1)
-    I.drain(A.start_partials(stream, A.hourly_partials, land))
+    I.drain(A.start_partials(stream, A.hourly_partials, A.hourly_totals, land))
     before = bag(A.hourly_totals(A.read_partials(spark, land, A.HOURLY_PARTIAL_SCHEMA)))
     # Replaying a batch id overwrites its folder instead of adding to it.
     batch = spark.read.schema(A.HOURLY_PARTIAL_SCHEMA).parquet(os.path.join(land.sink, "batch_id=0"))
