@@ -1,0 +1,71 @@
+"""Rewrite the many small files of a landed JSON sink into few large ones.
+
+A rewrite writes its files to a folder of its own beside the sink, and then the list of the
+files that they replace. Committing that list shows readers the new files and hides the old
+ones at the same moment, so a rewrite that stops earlier leaves nothing that they see. The
+ingest may go on meanwhile: files that it adds are in no list. Run one rewrite at a time,
+and read the sink with :func:`read_compacted` afterwards.
+"""
+
+from __future__ import annotations
+
+import uuid
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from bronzeflow.session import cut_lineage, list_files, path_exists
+from bronzeflow.sinks import files as S
+
+MAX_RECORDS = 1_000_000
+
+
+def _rewrites(sink: str) -> str:
+    return f"{sink}_rewrites"
+
+
+def _with_files(spark: SparkSession, sink: str) -> DataFrame:
+    """The records that count now, each with its ``file``."""
+    folders = [f"{_rewrites(sink)}/{name}" for name in list_files(spark, _rewrites(sink))]
+    done = [folder for folder in folders if path_exists(spark, f"{folder}/replaced/_SUCCESS")]
+    read = [S.read_json(spark, path).select("*", F.col("_metadata.file_path").alias("file")) for path in [sink, *(f"{d}/data" for d in done)]]
+    rows = reduce(DataFrame.unionByName, read)
+    if not done:
+        return rows
+    return rows.join(spark.read.schema("file string").parquet(*(f"{d}/replaced" for d in done)), "file", "left_anti")
+
+
+def read_compacted(spark: SparkSession, sink: str) -> DataFrame:
+    """The records of a sink whose files may have been rewritten."""
+    return _with_files(spark, sink).drop("file")
+
+
+def compact(spark: SparkSession, sink: str, max_records: int = MAX_RECORDS) -> DataFrame:
+    """Rewrite crowded folders; per folder its records, and its files before and after.
+
+    Afterwards no file holds more than ``max_records`` records, and no folder more than twice
+    the files that its records need. Folders that meet both bounds already are left alone.
+    """
+    rows = _with_files(spark, sink)
+    count = lambda df: df.groupBy("file", *S.LAYOUT).agg(F.count(F.lit(1)).alias("records"))
+    files = cut_lineage(count(rows))
+    folders = files.groupBy(*S.LAYOUT).agg(
+        F.sum("records").alias("records"), F.count(F.lit(1)).alias("files_before"), F.max("records").alias("largest")
+    )
+    allowed = F.ceil(2 * F.col("records") / max_records)
+    crowded = folders.where((F.col("largest") > max_records) | (F.col("files_before") > allowed))
+    # Each part ends with one file that is not full, so there are no more parts than full files.
+    parts = F.greatest(F.floor(F.col("records") / max_records), F.lit(1))
+    crowded = cut_lineage(crowded.select(*S.LAYOUT, parts.alias("parts")))
+    if not crowded.isEmpty():
+        target = f"{_rewrites(sink)}/{uuid.uuid4().hex}"
+        part = F.pmod(F.xxhash64("file", "message_id"), F.col("parts"))
+        moved = rows.join(crowded, S.LAYOUT).repartition(*S.LAYOUT, part).drop("file", "parts")
+        writer = moved.write.partitionBy(*S.LAYOUT).option("maxRecordsPerFile", max_records)
+        writer.options(**S.JSON_OPTIONS).json(f"{target}/data")
+        files.join(crowded, S.LAYOUT, "left_semi").select("file").write.parquet(f"{target}/replaced")
+    after = count(_with_files(spark, sink)).groupBy(*S.LAYOUT).agg(
+        F.sum("records").alias("records"), F.count(F.lit(1)).alias("files_after")
+    )
+    return after.join(folders.drop("records", "largest"), S.LAYOUT).select(*S.LAYOUT, "records", "files_before", "files_after")

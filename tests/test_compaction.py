@@ -1,0 +1,33 @@
+"""Rewriting landed files: same records, few files, nothing seen of a rewrite that stopped."""
+
+from bronzeflow.sinks import compaction
+from bronzeflow.sinks import files as S
+from bronzeflow.streaming import ingest as I
+from tests.helpers import bag
+from tests.tables import ts, write_tables
+
+
+def test_crowded_folders_are_rewritten_without_losing_or_doubling_records(spark, scratch):
+    days = [2] * 12 + [3] * 3 + [4]
+    rows = [(f"a{i}", f"m{i // 2}", "plain-sub", ts(day), ts(5), 1, None, {"n": None}, b"x") for i, day in enumerate(days)]
+    write_tables(spark, scratch, files=3, delivery_rows=rows)
+    sink = I.Landing.below(f"{scratch}/landed")
+    I.drain(I.land_accepted(spark, scratch, sink, max_files_per_trigger=1))
+    landed = bag(S.read_json(spark, sink.sink))
+
+    # What a rewrite leaves that stopped before its list of replaced files was committed.
+    S.write_json(S.read_json(spark, sink.sink), f"{compaction._rewrites(sink.sink)}/stopped/data")
+    assert bag(compaction.read_compacted(spark, sink.sink)) == landed
+
+    first = {r.publish_date.day: r for r in compaction.compact(spark, sink.sink, max_records=5).collect()}
+    assert {day: r.records for day, r in first.items()} == {2: 12, 3: 3, 4: 1}
+    assert all(r.files_after <= -(-2 * r.records // 5) for r in first.values())
+    assert first[4].files_before == first[4].files_after == 1
+    assert bag(compaction.read_compacted(spark, sink.sink)) == landed
+    sizes = compaction._with_files(spark, sink.sink).groupBy("file").count()
+    assert sizes.where("count > 5").isEmpty()
+
+    files = {r.file for r in sizes.collect()}
+    again = compaction.compact(spark, sink.sink, max_records=5).collect()
+    assert all(r.files_before == r.files_after for r in again)
+    assert {r.file for r in compaction._with_files(spark, sink.sink).select("file").distinct().collect()} == files
