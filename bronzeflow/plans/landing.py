@@ -229,31 +229,39 @@ def resume_after_stop(spark: SparkSession, root: str, stop_after_s: float = 1.0,
     return I.read_routed(spark, landing)
 
 
+# Subscriptions ingested at the same time; each is a stream of its own on Spark's driver.
+STREAMS_AT_ONCE = 8
+
+
 def ingest_all_subscriptions(spark: SparkSession, root: str, landing_root: str | None = None) -> DataFrame:
     """One ingest per settings row, each into its own sink and checkpoint, in its format.
 
     ``landing_root`` prefixes every row's ``folder_path`` (a bucket, a mount); by default
     a fresh folder of the shared checkpoint root. Rows naming an unknown format fail
-    their own ingest (logged) and land nothing; the others still run.
+    their own ingest (logged) and land nothing. When an ingest fails, the others still land
+    theirs before its error is raised.
     """
     landing_root = landing_root or run_folder(spark, "all_subscriptions")
-    started = []
+    ingests = []
     for ing, err in I.subscription_ingests(spark, root):
         if err is not None:
             I.log.error("ingest of %s refused: %s", ing, err)
-            continue
-        landing = ing.landing(landing_root)
-        try:
-            started.append((ing, landing, I.start_subscription(spark, root, ing, landing)))
-        except Exception:
-            I.wait_all([q for _, _, q in started])
-            raise
-    errors = I.wait_all([q for _, _, q in started])
+        else:
+            ingests.append((ing, ing.landing(landing_root)))
+    errors = []
+    for first in range(0, len(ingests), STREAMS_AT_ONCE):
+        running = []
+        for ing, landing in ingests[first : first + STREAMS_AT_ONCE]:
+            try:
+                running.append(I.start_subscription(spark, root, ing, landing))
+            except Exception as error:
+                errors.append(error)
+        errors += I.wait_all(running)
     if errors:
         raise errors[0]
     parts = [
         S.as_records(I.read_landing(spark, landing), ing.fmt).withColumn("output_format", F.lit(ing.fmt))
-        for ing, landing, _ in started
+        for ing, landing in ingests
     ]
     if not parts:
         return spark.createDataFrame([], schemas.RECORD).withColumn("output_format", F.lit(None).cast("string"))

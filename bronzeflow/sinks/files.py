@@ -178,7 +178,10 @@ def read_csv(spark: SparkSession, path: str, schema=schemas.CSV_RECORD) -> DataF
 
 def read_table(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
     fmt = fmt or table_format(spark)
-    return _in_order(spark.read.format(fmt).schema(schemas.TABLE_RECORD).load(path), schemas.TABLE_RECORD)
+    reader = spark.read.format(fmt)
+    if fmt != TABLE_FORMAT:  # a Delta table has its own schema and accepts no other
+        reader = reader.schema(schemas.TABLE_RECORD)
+    return _in_order(reader.load(path), schemas.TABLE_RECORD)
 
 
 def read_delivered(spark: SparkSession, path: str) -> DataFrame:
