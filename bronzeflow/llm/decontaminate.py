@@ -1,7 +1,8 @@
 """Find documents that hold a benchmark item, exactly or nearly.
 
 Windows as long as an item are laid where a document shares five words in a row with it;
-a window without any is too different to match. Windows and items get SimHash fingerprints,
+a window without any is too different to match. Where an item would reach over either end of
+the text, the window stops there. Windows and items get SimHash fingerprints,
 whose blocks are indexed so that all pairs within the radius meet, and the shared weight of
 their five-word shingles decides.
 """
@@ -79,19 +80,23 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similar: float = SIMILAR)
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_key"))
     found = texts.select("doc_id", "text_key", F.posexplode(shingles(F.col("text"))).alias("at", "shingle"))
-    window = F.struct(F.greatest(F.col("at") - F.col("place"), F.lit(0)).alias("start"), "n")
-    found = found.join(places, "shingle").select("doc_id", "text_key", window.alias("window")).distinct()
+    # An item that begins before the text is sought in what is left of it, and in a window of full length.
+    before = F.greatest(F.col("place") - F.col("at"), F.lit(0))
+    window = lambda size: F.struct(F.greatest(F.col("at") - F.col("place"), F.lit(0)).alias("start"), size.alias("size"), "n")
+    either = F.explode(F.array_distinct(F.array(window(F.col("n")), window(F.col("n") - before))))
+    found = found.join(places, "shingle").select("doc_id", "text_key", either.alias("window")).distinct()
     found = written(found.groupBy("doc_id", "text_key").agg(F.collect_list("window").alias("windows")), "windows")
 
     same = texts["doc_id"].eqNullSafe(found["doc_id"]) & (texts["text_key"] == found["text_key"])
     held = texts.join(found, same).select(found["*"], "text")
-    cut = lambda own: F.transform("windows", lambda w: F.slice(own, w["start"] + 1, w["n"]))
-    windows = held.select("doc_id", "text_key", F.explode(_once(shingles(F.col("text")), cut)).alias("window")).distinct()
-    windows = written(windows, "window_shingles")
-
-    sized = lambda df, name, *keep: df.select(*keep, name, F.size(name).alias("n"), _fingerprint(F.col(name)).alias("print"))
-    own = written(sized(windows.select("window").distinct(), "window"), "window_prints")
-    known = written(sized(items.select("item_id", F.col("shingles").alias("item")), "item", "item_id"), "item_prints")
+    cut = lambda own: F.transform("windows", lambda w: F.struct(w["n"].alias("n"), F.slice(own, w["start"] + 1, w["size"]).alias("window")))
+    windows = held.select("doc_id", "text_key", F.inline(_once(shingles(F.col("text")), cut)))
+    # A shorter window cannot be similar enough, whatever it holds.
+    windows = written(windows.where(F.size("window") / F.col("n") >= similar).distinct(), "window_shingles")
+
+    own = written(windows.select("n", "window").distinct().withColumn("print", _fingerprint(F.col("window"))), "window_prints")
+    known = items.select("item_id", F.col("shingles").alias("item"), F.size("shingles").alias("n"))
+    known = written(known.withColumn("print", _fingerprint(F.col("item"))), "item_prints")
     blocks = lambda df: df.select("n", "print", _blocks().alias("block", "bits")).distinct()
     pairs = blocks(own).join(blocks(known).withColumnRenamed("print", "item_print"), ["n", "block", "bits"])
     pairs = pairs.where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS).select("n", "print", "item_print").distinct()
@@ -102,9 +107,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similar: float = SIMILAR)
         .withColumn("shared", _shared("window", "item"))
         .withColumn("similarity", F.col("shared") / all_but_shared)
         .where(F.col("similarity") >= similar)
-        .select("window", "item_id", "similarity")
+        .select("n", "window", "item_id", "similarity")
     )
-    return windows.join(matches, "window").groupBy("doc_id", "text_key", "item_id").agg(F.max("similarity").alias("similarity"))
+    return windows.join(matches, ["n", "window"]).groupBy("doc_id", "text_key", "item_id").agg(F.max("similarity").alias("similarity"))
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, similar: float = SIMILAR) -> DataFrame:
