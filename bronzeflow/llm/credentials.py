@@ -47,7 +47,7 @@ _IDENTIFIER = re.compile(
     r"""(?<![A-Za-z0-9])(?ai:client|account|user|access_?key)_?(?ai:id|name)["']?\x20?[:=]\x20?["']?([A-Za-z0-9_.@-]{4,})"""
 )
 _ENDPOINT = re.compile(r"(?<![a-z])(?:https?|postgres|mysql|mongodb|redis|amqp|s3)://[^\x20\x09-\x0D\"'<>]+")
-_RANDOM = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{20,200}={0,2}(?![A-Za-z0-9+/_=-])")
+_RANDOM = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{20,}+={0,2}(?![A-Za-z0-9+/_=-])")
 _MIXED = (re.compile("[0-9]"), re.compile("[A-Z]"), re.compile("[a-z]"))
 
 
