@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -61,10 +62,15 @@ def _weak_parts(text: str) -> Iterator[Span]:
             yield *m.span(), "secret"
 
 
-def _near(span: Span, others: list[Span], starts: list[int], scope: int) -> bool:
-    """Whether any of ``others`` (sorted, no overlaps) lies within ``scope`` characters of ``span``."""
+def _reach(parts: list[Span]) -> tuple[list[int], list[int]]:
+    """Start of each of the sorted ``parts``, and how far it and those before it reach: one may lie inside another."""
+    return [s[0] for s in parts], list(accumulate((s[1] for s in parts), max))
+
+
+def _near(span: Span, starts: list[int], ends: list[int], scope: int) -> bool:
+    """Whether any of the parts that :func:`_reach` describes lies within ``scope`` characters of ``span``."""
     at = bisect_left(starts, span[0])
-    return (at < len(others) and others[at][0] - span[1] <= scope) or (at > 0 and span[0] - others[at - 1][1] <= scope)
+    return (at < len(starts) and starts[at] - span[1] <= scope) or (at > 0 and span[0] - ends[at - 1] <= scope)
 
 
 def linked_parts(text: str, base: list[Span], scope: int = SCOPE) -> list[Span]:
@@ -79,7 +85,7 @@ def linked_parts(text: str, base: list[Span], scope: int = SCOPE) -> list[Span]:
         return []
     secrets = sorted(s for s in [*weak, *base] if s[2] in ("secret", "assign", "hex"))
     places = sorted(s for s in [*weak, *base] if s[2] in ("identifier", "endpoint", "access"))
-    sides = {True: (places, [s[0] for s in places]), False: (secrets, [s[0] for s in secrets])}
+    sides = {True: _reach(places), False: _reach(secrets)}
     return [s for s in weak if _near(s, *sides[s[2] == "secret"], scope)]
 
 
