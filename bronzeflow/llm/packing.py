@@ -30,7 +30,8 @@ Filling = list[tuple[int, int]]  # length, number of pieces of it
 def complete(room: int, left: np.ndarray, tries: int = TRIES) -> Filling:
     """The pieces that fill ``room`` with least waste; ``left[n]`` pieces have length n.
 
-    Longer pieces are tried first and as many as fit, so the first filling is the best fit.
+    Longer pieces are tried first and as many as fit, so the first filling is the best fit;
+    then one less of the last length, and so on down to none.
     A branch ends when even all shorter pieces could not fill more than the best filling.
     """
     sizes = np.arange(len(left))
@@ -38,17 +39,21 @@ def complete(room: int, left: np.ndarray, tries: int = TRIES) -> Filling:
     total = np.cumsum(sizes * left).tolist()
     best: Filling = []
     waste, tried = room, 0
-    stack: list[tuple[int, int, Filling]] = [(room, room, [])]
+    # Space, longest length allowed, pieces chosen, and how many of the longest that fits to take next.
+    stack: list[tuple[int, int, Filling, int | None]] = [(room, room, [], None)]
     while stack and waste and tried < tries:
-        space, longest, chosen = stack.pop()
+        space, longest, chosen, n = stack.pop()
         if space < waste:
             best, waste = chosen, space
         size = below[min(space, longest)]
         if not size or space - total[size] >= waste:
             continue
-        tried += 1
-        most = min(int(left[size]), space // size)
-        stack += [(space - n * size, size - 1, [*chosen, (size, n)] if n else chosen) for n in sorted({0, 1, most - 1, most} & set(range(most + 1)))]
+        if n is None:
+            tried += 1
+            n = min(int(left[size]), space // size)
+        if n and space - (n - 1) * size - total[size - 1] < waste:
+            stack.append((space, longest, chosen, n - 1))
+        stack.append((space - n * size, size - 1, [*chosen, (size, n)] if n else chosen, None))
     return best
 
 
@@ -61,7 +66,7 @@ def plan_sequences(counts: dict[int, int], capacity: int = CAPACITY) -> list[tup
     """
     needed = -(-sum(size * n for size, n in counts.items()) // capacity)
     best: list[tuple[int, Filling]] | None = None
-    for tries in (TRIES, 100, 10, 5, 3, 1):
+    for tries in (TRIES, 100, 30, 10, 5, 3, 2, 1):
         plan = _plan(counts, capacity, tries)
         if best is None or _sequences(plan) < _sequences(best):
             best = plan
