@@ -4,7 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bronzeflow.llm import credentials, decontaminate, matrices, packing, pii, quality, repeats, simhash, url_rules, warc
+from bronzeflow.llm import (
+    credentials,
+    decontaminate,
+    matrices,
+    packing,
+    pii,
+    quality,
+    repeats,
+    simhash,
+    url_rules,
+    vector_codes,
+    warc,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -59,3 +71,8 @@ def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Sequence and place of every piece of every document."""
     return packing.pack_documents(_table(spark, folder, "documents"))
+
+
+def compress_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Short code of every vector, and the error it makes."""
+    return vector_codes.compress_vectors(_table(spark, folder, "embeddings"))
