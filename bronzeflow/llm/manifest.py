@@ -84,7 +84,7 @@ def build_manifest(docs: DataFrame, *further: Column) -> DataFrame:
     are not read. An empty table gives no rows.
     """
     fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars", "text")]
-    leaves = docs.select("doc_id", F.col("lang").alias("tree"), leaf(*fields).alias("digest"), *further)
+    leaves = written(docs.select("doc_id", F.col("lang").alias("tree"), leaf(*fields).alias("digest"), *further), "leaves")
     ranked = rank_in_groups(sort_globally(leaves, ["tree"], ["doc_id", "digest"]), ["tree"], "place")
     sizes = ranked.groupBy(F.col("tree").alias("lang")).agg(F.count(F.lit(1)).alias("size"))
     sizes = written(sizes, "sizes")
@@ -96,8 +96,9 @@ def build_manifest(docs: DataFrame, *further: Column) -> DataFrame:
     order = rank_in_groups(sort_globally(tops.withColumn("all", F.lit(0)), ["all"], ["tree"]), ["all"], "place")
     languages = sizes.count()
     langs = order.select(F.lit(0).alias("tree"), F.col("place") - 1, F.lit(languages), F.col("top"), F.col("tree"))
-    found, roots = _grow(langs.toDF("tree", "place", "size", "digest", "lang"), languages)
-    upper = found.join(roots, "tree").select("lang", F.col("digest").alias("subroot"), F.col("top").alias("root"), F.col("path").alias("_upper"))
+    found, _ = _grow(langs.toDF("tree", "place", "size", "digest", "lang"), languages)
+    root = fold(F.col("digest"), F.col("path"))
+    upper = found.select("lang", F.col("digest").alias("subroot"), root.alias("root"), F.col("path").alias("_upper"))
     upper = written(upper, "languages")
     joined = placed.join(upper, placed["tree"].eqNullSafe(upper["lang"]))
     carried = [c for c in leaves.columns if c not in ("doc_id", "tree", "digest")]

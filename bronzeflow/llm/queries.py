@@ -8,6 +8,7 @@ from bronzeflow.llm import (
     credentials,
     decontaminate,
     matrices,
+    minhash,
     packing,
     pii,
     quality,
@@ -76,3 +77,8 @@ def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
 def compress_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Short code of every vector, and the error it makes."""
     return vector_codes.compress_vectors(_table(spark, folder, "embeddings"))
+
+
+def link_similar(spark: SparkSession, folder: str) -> DataFrame:
+    """Component of similar documents that every document belongs to."""
+    return minhash.link_similar(_table(spark, folder, "documents"))
