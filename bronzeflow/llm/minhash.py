@@ -7,10 +7,13 @@ one bit, so a bit holds the parity of the samples that fell on it. Equal samples
 in the XOR of two sketches, whose population count tells how many differ. This estimate is
 sharp for similar sets and drops other candidates; the rest are compared in full.
 
-A bucket of candidates can hold a large share of all nodes. Its members are not compared with
-each other but with a few hubs at a time. Members that links connect by now need no more
-comparison, so a bucket of copies ends with its first hub; in others every member becomes a
-hub in the end, with more of them in each round.
+A bucket of candidates can hold a large share of all nodes: copies of one text, or texts that
+share a long passage. Shingles that no other candidate has bound what two nodes can have in
+common, which leaves out most of those that are alike but not alike enough. The members left
+are not compared with each other but with a few hubs at a time, those with the fewest shingles
+of their own first. Members that links connect by now need no more comparison, so a bucket of
+copies ends with its first hub; in others every member becomes a hub in the end, with more of
+them in each round.
 """
 
 from __future__ import annotations
@@ -36,7 +39,7 @@ SKETCH_BITS = 512
 # Sets at the threshold are estimated below this once in some 10^9 cases.
 LEAST_ESTIMATE = 0.64
 _BLOCK = 4096
-_MORE_HUBS, _MOST_HUBS = 8, 512
+_MORE_HUBS, _MOST_HUBS = 32, 1024
 
 _SAMPLES = BANDS * ROWS
 _random = np.random.default_rng(7).integers(0, 1 << 63, _SAMPLES + 4 * BANDS, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -145,36 +148,52 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where(100 * both.cast("long") >= PERCENT * either).select("a", "b")
 
 
+def _own_shingles(sets: DataFrame) -> DataFrame:
+    """Per node how many of its shingles are its ``own``, and how many others have as well, ``common``."""
+    alone = sets.select("node", F.explode("shingles").alias("s")).groupBy("s").agg(F.min("node").alias("node"), F.max("node").alias("last"))
+    alone = alone.where("node = last").groupBy("node").agg(F.count(F.lit(1)).alias("own"))
+    own = F.coalesce("own", F.lit(0))
+    counts = sets.select("node", F.size("shingles").alias("n")).join(alone, "node", "left")
+    return counts.select("node", own.alias("own"), (F.col("n") - own).alias("common"))
+
+
+def _may_link(a: DataFrame, b: DataFrame) -> Column:
+    """Whether two nodes can be similar enough, by their own shingles and their sketches."""
+    either = a["own"] + b["own"] + F.greatest(a["common"], b["common"])
+    return (100 * F.least(a["common"], b["common"]) >= PERCENT * either) & (_differing_bits(a, b) <= _MOST_BITS)
+
+
 def _open_buckets(members: DataFrame) -> DataFrame:
     """``members`` (key, node, group, ...) of buckets that still hold several groups."""
     several = members.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
     return members.join(several.select("key"), "key", "left_semi")
 
 
-def link_nodes(docs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Component (node, root) of all ``nodes`` that are similar to another.
+def link_nodes(docs: DataFrame, nodes: DataFrame) -> DataFrame | None:
+    """Component (node, root) of all ``nodes`` that are similar to another; None without any.
 
     ``nodes`` has node, first, signature, keys and the odd sketch; ``docs`` (doc_id, text) their texts.
     """
     members = nodes.select("node", F.col("node").alias("group"), F.explode("keys").alias("key"), *_SKETCH)
-    several = members.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    members = written(members.join(written(several.select("key"), "keys"), "key", "left_semi"), "members")
+    members = written(_open_buckets(members), "members")
     sets = _sets(docs, nodes.join(members.select("node").distinct(), "node", "left_semi").select("node", "first", "signature"))
-    links, hubs = None, 1
+    counts = _own_shingles(sets).where(100 * F.col("common") >= PERCENT * (F.col("common") + F.col("own")))
+    members = written(_open_buckets(written(members.join(written(counts, "counts"), "node"), "members")), "members")
+    links, roots, hubs = None, None, 1
     while not members.isEmpty():
-        order = F.row_number().over(Window.partitionBy("key").orderBy("node"))
+        order = F.row_number().over(Window.partitionBy("key").orderBy("own", "node"))
         hub = written(members.withColumn("order", order).where(F.col("order") <= hubs).drop("order"), "hubs")
-        apart = (hub["group"] != members["group"]) & (_differing_bits(hub, members) <= _MOST_BITS)
-        pairs = members.join(hub, (hub["key"] == members["key"]) & apart)
+        pairs = members.join(hub, (hub["key"] == members["key"]) & (hub["group"] != members["group"]) & _may_link(hub, members))
         pairs = pairs.select(F.least(hub["node"], members["node"]).alias("a"), F.greatest(hub["node"], members["node"]).alias("b"))
         found = written(_confirmed(pairs.distinct(), sets), "links")
-        links = found if links is None else links.unionAll(found)
-        roots = written(connected_components(links), "roots")
-        rest = members.join(hub, ["key", "node"], "left_anti").drop("group").join(roots, "node", "left")
-        rest = rest.withColumn("group", F.coalesce("root", "node")).drop("root")
+        rest = members.join(hub, ["key", "node"], "left_anti")
+        if not found.isEmpty():
+            links = found if links is None else links.unionAll(found)
+            roots = written(connected_components(links), "roots")
+            rest = rest.drop("group").join(roots, "node", "left").withColumn("group", F.coalesce("root", "node")).drop("root")
         members = written(_open_buckets(written(rest, "rest")), "members")
         hubs = min(hubs * _MORE_HUBS, _MOST_HUBS)
-    return links and roots
+    return roots
 
 
 def link_similar(docs: DataFrame) -> DataFrame:
