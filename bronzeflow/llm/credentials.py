@@ -8,9 +8,8 @@ complementary parts within a scope of characters and reported only when such a p
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
-from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -62,30 +61,39 @@ def _weak_parts(text: str) -> Iterator[Span]:
             yield *m.span(), "secret"
 
 
-def _reach(parts: list[Span]) -> tuple[list[int], list[int]]:
-    """Start of each of the sorted ``parts``, and how far it and those before it reach: one may lie inside another."""
-    return [s[0] for s in parts], list(accumulate((s[1] for s in parts), max))
+def _near(span: Span, starts: list[int], ends: list[int], scope: int) -> bool:
+    """Whether a part that does not overlap ``span`` lies within ``scope`` characters of it.
+
+    ``starts`` and ``ends`` are those of all parts, each sorted.
+    """
+    after, before = bisect_left(starts, span[1]), bisect_right(ends, span[0])
+    return (after < len(starts) and starts[after] - span[1] <= scope) or (before > 0 and span[0] - ends[before - 1] <= scope)
 
 
-def _near(span: Span, starts: list[int], ends: list[int], scope: int) -> bool:
-    """Whether any of the parts that :func:`_reach` describes lies within ``scope`` characters of ``span``."""
-    at = bisect_left(starts, span[0])
-    return (at < len(starts) and starts[at] - span[1] <= scope) or (at > 0 and span[0] - ends[at - 1] <= scope)
+def _outside(spans: list[Span], of: list[Span]) -> list[Span]:
+    """The ``spans`` that lie in none of the sorted spans ``of``, which don't overlap."""
+    starts = [s[0] for s in of]
+    inside = lambda s: (at := bisect_right(starts, s[0])) > 0 and s[1] <= of[at - 1][1]
+    return [s for s in spans if not inside(s)]
 
 
 def linked_parts(text: str, base: list[Span], scope: int = SCOPE) -> list[Span]:
     """Weak identifiers, secrets and endpoints of ``text`` that complete each other.
 
     A secret needs an identifier, access key or endpoint in its scope; an identifier or
-    endpoint needs a secret, assigned value or hexadecimal word. Sorted parts are joined by
-    binary search, so a text with many parts stays cheap.
+    endpoint needs a secret, assigned value or hexadecimal word. No part completes one that it
+    overlaps, and random-looking words in an endpoint, such as the title of a page, belong to it.
+    Sorted parts are joined by binary search, so a text with many parts stays cheap.
     """
     weak = apart_from(_weak_parts(text), base)
     if not weak:
         return []
-    secrets = sorted(s for s in [*weak, *base] if s[2] in ("secret", "assign", "hex"))
-    places = sorted(s for s in [*weak, *base] if s[2] in ("identifier", "endpoint", "access"))
-    sides = {True: _reach(places), False: _reach(secrets)}
+    endpoints = sorted((*m.span(), "endpoint") for m in _ENDPOINT.finditer(text)) if "://" in text else []
+    weak = _outside([s for s in weak if s[2] == "secret"], endpoints) + [s for s in weak if s[2] != "secret"]
+    words = _outside([s for s in base if s[2] == "hex"], endpoints)
+    secrets = [s for s in weak + base if s[2] in ("secret", "assign")] + words
+    places = [s for s in weak + base if s[2] in ("identifier", "endpoint", "access")]
+    sides = {kind: (sorted(s[0] for s in side), sorted(s[1] for s in side)) for kind, side in ((True, places), (False, secrets))}
     return [s for s in weak if _near(s, *sides[s[2] == "secret"], scope)]
 
 

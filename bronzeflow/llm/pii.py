@@ -3,7 +3,8 @@
 The formats (e-mail and IP addresses, payment cards, phone numbers) are found exactly. A
 linear-chain conditional random field, trained on a small labelled table, then tags the
 words that hold a digit or an @ sign, and adds what the formats miss, such as card numbers
-with a wrong check digit and phone numbers without a country code.
+with a wrong check digit and phone numbers without a country code. It sees the words around
+them, so that years, pages, versions and the numbers of books and standards stay as they are.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bronzeflow.llm.batches import map_slices
+from bronzeflow.llm.batches import ROWS, map_slices
 from bronzeflow.llm.spans import Span, apart_from, digest, in_order, written
 from bronzeflow.session import ship_package
 
@@ -119,19 +120,54 @@ LABELLED = (
     "see figure 12, 13 and 14",
     "an @ sign, and @home at 5",
     "it took 0.004 s for 1000000 rows",
+    "the war of 1914-1918 and the years 1939-45",
+    "between 1870-1871, or (1618-1648)",
+    "pages 210-2245, pp. 17-29 and 101-115",
+    "page 310-3145 of volume 12-13",
+    "ISBN 978-3-16-148410-0 and 978-1-4028-9462-6",
+    "ISBN 0-306-40615-2, also 978-92-95055-02-5",
+    "a book, 9783161484100, of 1999",
+    "ISSN 2049-3630 and 0317-8471",
+    "see RFC-2822, ISO-8601 or ISO/IEC 27001:2013",
+    "by RFC 5322, DIN-476 and EN-1090-2",
+    "a B-52, covid-19 and the A4-2020 form",
+    "build 10.0.19041.1 of the system",
+    "version 6.1.7601.23455 or v2.0.0.1234",
+    "the object 1.2.840.113549.1.1",
+    "some 1.234.567 people, or 12.345.678",
+    "at 52.5200, 13.4050 and 40.7128-74.0060",
+    "the score was 3-1, then 21-19 and 105-98",
+    "doi 10.1000/182 and 10.1038/s41586-020-2649-2",
+    "case 12-34567 and docket 2019-1234",
+    "postal code 90210-1234 or SW1A 2AA",
+    "from 9:00-17:30 on 12/24/2020",
+    "call 555-0123 or [phone:555-010-0155] now",
+    "phone: [phone:(555)010-0166]; fax: [phone:555-010-0167]",
+    "my card is [card:4000-0000-0000-0045], ok",
 )
 _MARK = re.compile(r"\[(email|ip|card|phone):([^\]]*)\]")
 _EVIDENCE = re.compile("[0-9@]")
 _SPACE = re.compile(r"[\x20\x09-\x0D]")
 _TRIM = "\"'`.,;:!?%$&*#<>[]{}=|/\\"
-Word = tuple[int, int, str]  # start, end, shape
+Word = tuple[int, int, str, str]  # start, end, shape, plain word before it
 
 
 def _shape(word: str) -> str:
     """Letters as ``a``, runs of digits as their length (long ones by class), the rest as it is."""
-    word = re.sub(r"[^\W\d_]+", "a", word.strip(_TRIM)[:400])
+    word = re.sub(r"[^\W\d_]+", "a", word.strip(_TRIM))
     sizes = lambda m: "<" + (str(n) if (n := len(m.group())) < 6 else "card" if 14 <= n <= 19 else "6+" if n < 14 else "20+") + ">"
-    return re.sub("[0-9]+", sizes, word)[:60]
+    return re.sub("[0-9]+", sizes, word)
+
+
+def _word_before(text: str, start: int) -> str:
+    """The word that ends before ``start``, in lower case and without punctuation."""
+    end = start
+    while end and (text[end - 1] in _TRIM or text[end - 1] in "( \t\n"):
+        end -= 1
+    start = end
+    while start and text[start - 1].isalpha():
+        start -= 1
+    return text[start:end].lower()
 
 
 def _chains(text: str) -> Iterator[list[Word]]:
@@ -150,7 +186,7 @@ def _chains(text: str) -> Iterator[list[Word]]:
         if chain and start - chain[-1][1] > 1:
             yield chain
             chain = []
-        chain.append((start, end, _shape(text[start:end])))
+        chain.append((start, end, _shape(text[start:end]), _word_before(text, start)))
         done = end
         hit = _EVIDENCE.search(text, end)
     if chain:
@@ -158,10 +194,11 @@ def _chains(text: str) -> Iterator[list[Word]]:
 
 
 def _features(chain: list[Word]) -> Iterator[tuple[str, ...]]:
-    shapes = ["", *(shape for _, _, shape in chain), ""]
-    for before, shape, after in zip(shapes, shapes[1:], shapes[2:], strict=False):
+    shapes = ["", *(word[2] for word in chain), ""]
+    for (*_, word), before, shape, after in zip(chain, shapes, shapes[1:], shapes[2:], strict=False):
         yield (
             "=" + shape,
+            "~" + word,
             "<" + before + " " + shape,
             ">" + shape + " " + after,
             "@" + str("a@a" in re.sub("<[^>]*>|[._+-]", "a", shape).replace("aa", "a")),
@@ -184,7 +221,7 @@ class Tagger:
                 end = m.end()
             text += row[end:]
             for chain in _chains(text):
-                golds.append([next((k for s, e, k in marks if s < b and a < e), 0) for a, b, _ in chain])
+                golds.append([next((k for s, e, k in marks if s < b and a < e), 0) for a, b, *_ in chain])
                 chains.append(list(_features(chain)))
         names = sorted({f for chain in chains for word in chain for f in word})
         self.index = {f: i for i, f in enumerate(names)}
@@ -220,11 +257,13 @@ class Tagger:
                 moves[gold[t - 1], gold[t]] += 1
 
     def _score(self, word: tuple[str, ...]) -> np.ndarray:
-        if word not in self._known:
+        if (score := self._known.get(word)) is None:
+            score = self.weights[[self.index.get(f, -1) for f in word]].sum(0)
             if len(self._known) > 100_000:
                 self._known.clear()
-            self._known[word] = self.weights[[self.index.get(f, -1) for f in word]].sum(0)
-        return self._known[word]
+            if sum(map(len, word)) < 400:
+                self._known[word] = score
+        return score
 
     def decode(self, chains: list[list[Word]]) -> list[np.ndarray]:
         """Most likely labels of each chain (Viterbi), for all chains of a batch at once."""
@@ -260,7 +299,7 @@ class Tagger:
         found: list[list[Span]] = [[] for _ in texts]
         for i, chain, labels in zip(owners, chains, self.decode(chains), strict=True):
             last = 0
-            for (start, end, _), label in zip(chain, labels.tolist(), strict=True):
+            for (start, end, *_), label in zip(chain, labels.tolist(), strict=True):
                 word = texts[i][start:end]
                 start, end = end - len(word.lstrip(_TRIM)), start + len(word.rstrip(_TRIM))
                 if label and start < end:
@@ -275,7 +314,7 @@ class Tagger:
     @staticmethod
     def _whole(text: str, span: Span) -> bool:
         """Whether a span has all the digits of its kind, so that the next word starts another."""
-        return len(_digits(text[span[0] : min(span[1], span[0] + 99)])) >= (14 if span[2] == "card" else 10)
+        return len(_digits(text[span[0] : span[1]])) >= (14 if span[2] == "card" else 10)
 
 
 @functools.cache
@@ -326,19 +365,18 @@ def mask_personal_data(docs: DataFrame, labelled: tuple[str, ...] = LABELLED) ->
 
     @F.pandas_udf("string")
     def masked(texts: pd.Series) -> pd.Series:
-        return pd.Series([mask(t, labelled) for t in texts], dtype=object)
+        parts = (texts.iloc[i : i + ROWS].tolist() for i in range(0, len(texts), ROWS))
+        return pd.Series([text for part in parts for text in mask(part, labelled)], dtype=object)
 
     return docs.withColumn("text", masked("text"))
 
 
-def mask(text: str | None, labelled: tuple[str, ...] = LABELLED) -> str | None:
-    """``text`` with each piece of personal data replaced by its kind, such as ``[email]``."""
-    if text is None:
-        return None
-    base, added = next(personal_data([text], _tagger(labelled)))
-    parts, done = [], 0
-    for start, end, kind in in_order(base + added, KINDS):
-        if start >= done:
-            parts += [text[done:start], f"[{kind}]"]
-        done = max(done, end)
-    return "".join([*parts, text[done:]])
+def mask(texts: list[str | None], labelled: tuple[str, ...] = LABELLED) -> Iterator[str | None]:
+    """The ``texts`` with each piece of personal data replaced by its kind, such as ``[email]``."""
+    for text, (base, added) in zip(texts, personal_data([t or "" for t in texts], _tagger(labelled)), strict=True):
+        parts, done = [], 0
+        for start, end, kind in in_order(base + added, KINDS):
+            if start >= done:
+                parts += [text[done:start], f"[{kind}]"]
+            done = max(done, end)
+        yield text and "".join([*parts, text[done:]])

@@ -122,15 +122,16 @@ def fit(labelled: pd.DataFrame, steps: int = 80, rate: float = 4.0) -> Classifie
 
 
 def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Classifier | None:
-    """Fit on at most ``sample`` documents of each class, chosen by a hash of their id.
+    """Fit on at most ``sample`` labelled documents of each class, chosen by a hash of their id.
 
     Rows without an id, label or text are passed over; of documents that share an id the
     least text counts.
     """
     ids = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    texts = docs.where("text is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    ids = ids.join(texts, "doc_id", "left_semi")  # labels of other documents don't use up the sample
     order = [F.xxhash64("doc_id"), F.col("doc_id")]
     chosen = ids.where("quality = 0").orderBy(*order).limit(sample).unionAll(ids.where("quality > 0").orderBy(*order).limit(sample))
-    texts = docs.where("text is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     rows = texts.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "quality").agg(F.min("text").alias("text"))
 
     def make():
@@ -188,7 +189,11 @@ def judge_quality(docs: DataFrame, labels: DataFrame, reject: float = REJECT) ->
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, reject: float = REJECT) -> DataFrame:
-    """The rows of ``docs`` that are kept, with all their columns."""
+    """The rows of ``docs`` that are kept, with all their columns.
+
+    Rows with null or empty texts go. Repeated rows and those without an id are judged by their
+    texts like all others.
+    """
     ship_package(docs.sparkSession)
     model = docs.sparkSession.sparkContext.broadcast(train(docs, labels))
 

@@ -175,13 +175,20 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     def prints_of(texts: pd.Series) -> pd.Series:
         return pd.Series([fingerprint(text) for text in texts], dtype="int64")
 
-    ids = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    prints = written(ids.select("doc_id", prints_of("text").alias("print")), "prints")
+    of = F.col("doc_id").cast("long").alias("doc_id")
+    prints = written(docs.select(of, prints_of("text").alias("print")), "prints")
     member = prints.join(_groups(prints), "print")
     order = F.struct(F.col("doc_id").isNull(), F.col("doc_id"), F.col("print"))
-    kept = member.groupBy("group").agg(F.min(order).alias("o")).select("o.doc_id", "o.print")
+    kept = member.groupBy("group").agg(F.min(order).alias("o")).select("o.doc_id", "o.print", F.lit(1).alias("stays"))
+    rows = prints.groupBy("doc_id", "print").agg(F.count(F.lit(1)).alias("n"))
+    kept = kept.withColumnsRenamed({"doc_id": "kept_id", "print": "kept_print"})
+    fate = rows.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col("print") == F.col("kept_print")), "left")
+    fate = fate.groupBy("doc_id").agg(F.sum("n").alias("n"), F.collect_set(F.when(F.col("stays") == 1, F.col("print"))).alias("stay"))
+    # An id of one row says whether it stays; rows that share an id are told apart by fingerprint.
+    gone = written(fate.where("n > 1 or size(stay) = 0").select("doc_id"), "gone")
+    shared = written(fate.where("n > 1 and size(stay) > 0").select("doc_id", "stay"), "shared")
+    same = lambda ids: docs["doc_id"].cast("long").eqNullSafe(ids["doc_id"])
     mark = "_near_duplicate_print"
-    marked = docs.withColumn(mark, prints_of("text"))
-    kept = written(kept, "kept")
-    same = marked["doc_id"].eqNullSafe(kept["doc_id"]) & (marked[mark] == kept["print"])
-    return marked.join(kept, same, "left_semi").dropDuplicates(["doc_id", mark]).drop(mark)
+    several = docs.join(shared, same(shared)).select(docs["*"], prints_of(docs["text"]).alias(mark), shared["stay"].alias("_stay"))
+    several = several.where(F.array_contains("_stay", F.col(mark))).drop("_stay").dropDuplicates(["doc_id", mark]).drop(mark)
+    return docs.join(gone, same(gone), "left_anti").unionAll(several)
