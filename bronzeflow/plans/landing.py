@@ -13,10 +13,12 @@ from bronzeflow import schemas
 from bronzeflow.operators import audit
 from bronzeflow.operators import routing as R
 from bronzeflow.plans.routing import routed
-from bronzeflow.session import run_folder
+from bronzeflow.session import path_exists, run_folder
 from bronzeflow.sinks import files as S
 from bronzeflow.sources import Tables, read_later_allowlist, read_later_subscriptions
 from bronzeflow.sources import read_messages as _read_messages
+from bronzeflow.sources.mapped import MappedFiles
+from bronzeflow.streaming import buffered
 from bronzeflow.streaming import ingest as I
 
 # Records per landed file when the cap is not given.
@@ -29,6 +31,9 @@ DEFAULT_MAX_FILES_PER_TRIGGER = 1
 DEFAULT_TIMED_SECONDS = 20
 TIMED_TRIGGER = "2 seconds"
 
+# Run time of one buffered ingest; the next one goes on from there.
+DEFAULT_BUFFERED_SECONDS = 10
+
 # Input files per micro-batch of the timed ingest, so that the last one ends soon after time is up.
 TIMED_FILES_PER_TRIGGER = 100
 
@@ -218,6 +223,28 @@ def timed_ingest(spark: SparkSession, root: str, seconds: float = DEFAULT_TIMED_
     return I.read_routed(spark, landing)
 
 
+def buffered_ingest(spark: SparkSession, root: str, seconds: float = DEFAULT_BUFFERED_SECONDS) -> DataFrame:
+    """Timed runs on one checkpoint until all deliveries are taken; the files they wrote, and why."""
+    landing = I.Landing.fresh(spark, "buffered")
+    while buffered.run_once(spark, root, landing, seconds):
+        pass
+    return buffered.written_files(spark, landing)
+
+
+def ingest_mapped(spark: SparkSession, source: MappedFiles, root: str, landing: I.Landing | None = None) -> DataFrame:
+    """The routed ingest of deliveries stored elsewhere; ``root`` holds settings and allow-lists.
+
+    A mapping that doesn't fit the files is refused before anything lands.
+    """
+    t = Tables(spark, root)
+    landing = landing or I.Landing.fresh(spark, "mapped")
+    routed = R.bronze_records(R.route_deliveries(source.stream(spark), t.subscriptions, t.allowlist))
+    I.drain(I.start_file_sink(routed, landing, I.ROUTED_PARTITIONS))
+    if not path_exists(spark, landing.sink):
+        return spark.createDataFrame([], schemas.DELIVERED_RECORD)
+    return S.read_json(spark, landing.sink, schemas.DELIVERED_RECORD)
+
+
 def resume_after_stop(spark: SparkSession, root: str, stop_after_s: float = 1.0, landing_folder: str | None = None) -> DataFrame:
     """The routed ingest stopped early, restarted on its checkpoint until drained, then
     restarted once more with no new input; the sink equals one uninterrupted run."""

@@ -9,6 +9,8 @@ from bronzeflow.functions import columns as C
 from bronzeflow.functions import udfs
 from bronzeflow.operators import profiles
 from bronzeflow.operators import routing as R
+from bronzeflow.session import cut_lineage, run_folder
+from bronzeflow.sinks import files as S
 from bronzeflow.sources import Tables, read_later_allowlist, read_later_subscriptions
 
 # Tenant ids kept by default by the list filter.
@@ -46,12 +48,15 @@ def deadletter_replay(spark: SparkSession, root: str) -> DataFrame:
     return R.replay_labels(R.replay_deadletters(held, t.subscriptions, t.allowlist))
 
 
-def deadletter_replay_after_change(spark: SparkSession, root: str) -> DataFrame:
+def deadletter_replay_after_change(spark: SparkSession, root: str, sink: str | None = None) -> DataFrame:
     """Dead letters under the first settings, routed again under the later settings and
-    allow-list: what was held and is accepted now, with its payload, and what stays held."""
+    allow-list. What is accepted now is landed in ``sink`` with its payload, what stays held
+    beside it with its reason and raw bytes; returned is every dead letter with its new route."""
     t = Tables(spark, root)
     held = R.bronze_records(R.route_deliveries(t.deliveries, t.subscriptions, t.allowlist))
     replayed = R.replay_deadletters(held, read_later_subscriptions(spark, root), read_later_allowlist(spark, root))
+    replayed = cut_lineage(replayed)
+    S.append_delivered(R.bronze_records(replayed), sink or run_folder(spark, "replayed"))
     return replayed.select(
         "ack_id",
         "message_id",

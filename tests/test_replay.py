@@ -101,3 +101,15 @@ def test_replay_under_unchanged_settings_holds_every_dead_letter_again(spark, da
     by_reason = {r.reason: r["count"] for r in labels.groupBy("reason").count().collect()}
     want = {r.reason: r["count"] for r in routed.groupBy("reason").count().collect()}
     assert by_reason == want
+
+
+def test_a_replay_after_changed_settings_lands_both_kinds(spark, data_root, scratch):
+    sink = f"{scratch}/replayed"
+    found = routing.deadletter_replay_after_change(spark, f"{data_root}/sf0.01", sink)
+    landed = S.read_delivered(spark, sink)
+    labels = ["ack_id", "route", "reason", "data"]
+    assert bag(landed, labels) == bag(found.where("route <> 'drop'"), labels)
+    assert not landed.where("route = 'deadletter' and (reason is null or data is not null)").count()
+    held = spark.read.parquet(f"{data_root}/sf0.01/broker_messages.parquet")
+    dead = landed.where("route = 'deadletter'").join(held.select("ack_id", F.col("data").alias("original")), "ack_id")
+    assert dead.count() and not dead.where("not raw_data <=> original").count()
