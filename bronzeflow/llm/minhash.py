@@ -2,10 +2,10 @@
 
 Documents with the same set of shingles are one node. Nodes become candidates when a whole
 band of their MinHash samples agrees; two nodes at the threshold miss each other in all bands
-once in some 10^8 cases. All samples of a node are also folded into an odd sketch: each flips
-one bit, so a bit holds the parity of the samples that fell on it. Equal samples cancel out
-in the XOR of two sketches, whose population count tells how many differ. This estimate is
-sharp for similar sets and drops other candidates; the rest are compared in full.
+once in some 10^8 cases. More samples of each candidate are folded into an odd sketch: each
+flips one bit, so a bit holds the parity of the samples that fell on it. Equal samples cancel
+out in the XOR of two sketches, whose population count tells how many differ. This estimate is
+sharp for similar sets and drops most other candidates; the rest are compared in full.
 
 A bucket of candidates can hold a large share of all nodes: copies of one text, or texts that
 share a long passage. Shingles that no other candidate has bound what two nodes can have in
@@ -35,15 +35,15 @@ WORDS = 3
 PERCENT = 85
 BANDS = 32
 ROWS = 5
-SKETCH_BITS = 512
+SKETCH_SAMPLES = 1024
+SKETCH_BITS = 2048
 # Sets at the threshold are estimated below this once in some 10^9 cases.
-LEAST_ESTIMATE = 0.64
-_BLOCK = 4096
-_MORE_HUBS, _MOST_HUBS = 32, 1024
+LEAST_ESTIMATE = 0.775
+_BLOCK = 512
+_MORE_HUBS, _MOST_HUBS = 64, 4096
 
-_SAMPLES = BANDS * ROWS
-_random = np.random.default_rng(7).integers(0, 1 << 63, _SAMPLES + 4 * BANDS, np.uint64) * np.uint64(2) + np.uint64(1)
-_PERMUTE, _COMBINE = _random[:_SAMPLES], _random[_SAMPLES:]
+_random = np.random.default_rng(7).integers(0, 1 << 63, SKETCH_SAMPLES + WORDS + 1, np.uint64) * np.uint64(2) + np.uint64(1)
+_PERMUTE, _COMBINE = _random[:SKETCH_SAMPLES], _random[SKETCH_SAMPLES:]
 _SKETCH = [f"sketch{i}" for i in range(SKETCH_BITS // 64)]
 
 
@@ -65,34 +65,34 @@ def shingles(text: str | None) -> np.ndarray:
     return np.unique(_mixed((runs * _COMBINE[1 : WORDS + 1]).sum(1, dtype=np.uint64)))
 
 
-def samples(hashes: np.ndarray) -> np.ndarray:
-    """The least hash under each permutation."""
-    least = np.full(_SAMPLES, np.iinfo(np.uint64).max, np.uint64)
+def samples(hashes: np.ndarray, n: int) -> np.ndarray:
+    """The least hash under each of ``n`` permutations."""
+    least = np.full(n, np.iinfo(np.uint64).max, np.uint64)
     for start in range(0, len(hashes), _BLOCK):
-        np.minimum(least, (hashes[start : start + _BLOCK, None] * _PERMUTE).min(0), out=least)
+        np.minimum(least, (hashes[start : start + _BLOCK, None] * _PERMUTE[:n]).min(0), out=least)
     return least
 
 
-def band_keys(least: np.ndarray) -> np.ndarray:
+def band_keys(hashes: np.ndarray) -> np.ndarray:
     """One key for each band of samples."""
-    sums = (least.reshape(BANDS, ROWS) * _PERMUTE[:ROWS]).sum(1, dtype=np.uint64)
+    sums = (samples(hashes, BANDS * ROWS).reshape(BANDS, ROWS) * _PERMUTE[:ROWS]).sum(1, dtype=np.uint64)
     return _mixed(sums + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
 
 
-def odd_sketch(least: np.ndarray) -> np.ndarray:
+def odd_sketch(hashes: np.ndarray) -> np.ndarray:
     """Parity of the samples that fall on each bit, as signed 64-bit numbers."""
-    places = _mixed(least + _PERMUTE) % np.uint64(SKETCH_BITS)
+    places = _mixed(samples(hashes, SKETCH_SAMPLES) + _PERMUTE) % np.uint64(SKETCH_BITS)
     odd = np.bincount(places.astype(np.int64), minlength=SKETCH_BITS) & 1
     return np.packbits(odd.astype(np.uint8), bitorder="little").view("<i8")
 
 
 def estimate(differing_bits: int) -> float:
     """Similarity of two sets whose sketches differ in so many bits."""
-    return 1 + SKETCH_BITS / (4 * _SAMPLES) * log(max(1 - 2 * differing_bits / SKETCH_BITS, 1e-9))
+    return 1 + SKETCH_BITS / (4 * SKETCH_SAMPLES) * log(max(1 - 2 * differing_bits / SKETCH_BITS, 1e-9))
 
 
 # The greatest number of differing bits that gives the least estimate.
-_MOST_BITS = int(SKETCH_BITS / 2 * (1 - exp((LEAST_ESTIMATE - 1) * 4 * _SAMPLES / SKETCH_BITS)))
+_MOST_BITS = int(SKETCH_BITS / 2 * (1 - exp((LEAST_ESTIMATE - 1) * 4 * SKETCH_SAMPLES / SKETCH_BITS)))
 
 
 def _signature(hashes: np.ndarray) -> bytes:
@@ -100,39 +100,38 @@ def _signature(hashes: np.ndarray) -> bytes:
 
 
 def _prints(docs: DataFrame) -> DataFrame:
-    """Per document its number of shingles, a signature of their set, band keys and odd sketch."""
+    """Per document its number of shingles, a signature of their set, and band keys."""
 
     def make():
         def work(part):
             sets = [shingles(text) for text in part.column("text").to_pylist()]
-            least = [samples(s) for s in sets]
-            sketches = np.stack([odd_sketch(x) for x in least])
             return {
                 "doc_id": part.column("doc_id"),
                 "n_shingles": [len(s) for s in sets],
                 "signature": [_signature(s) for s in sets],
-                "keys": [band_keys(x) if len(s) else None for s, x in zip(sets, least, strict=True)],
-            } | dict(zip(_SKETCH, sketches.T, strict=True))
+                "keys": [band_keys(s) if len(s) else None for s in sets],
+            }
 
         return work
 
-    schema = "doc_id long, n_shingles long, signature binary, keys array<long>, " + ", ".join(f"{s} long" for s in _SKETCH)
-    return written(map_slices(docs, schema, make), "minhash")
+    return written(map_slices(docs, "doc_id long, n_shingles long, signature binary, keys array<long>", make), "minhash")
 
 
 def _sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The shingles of ``nodes`` (node, first, signature), from the texts of the documents they name."""
+    """Shingles and odd sketch of ``nodes`` (node, first, signature), from the texts of the documents they name."""
 
     def make():
         def work(part):
             sets = [shingles(text) for text in part.column("text").to_pylist()]
-            return {"signature": [_signature(s) for s in sets], "shingles": [s.view(np.int64) for s in sets]}
+            found = {"signature": [_signature(s) for s in sets], "shingles": [s.view(np.int64) for s in sets]}
+            return found | dict(zip(_SKETCH, np.stack([odd_sketch(s) for s in sets]).T, strict=True))
 
         return work
 
     texts = docs.join(nodes, docs["doc_id"].eqNullSafe(nodes["first"]), "left_semi").select("text")
-    found = map_slices(texts, "signature binary, shingles array<long>", make)
-    return written(found.join(nodes, "signature").select("node", "shingles").dropDuplicates(["node"]), "shingles")
+    schema = "signature binary, shingles array<long>, " + ", ".join(f"{s} long" for s in _SKETCH)
+    found = map_slices(texts, schema, make).join(nodes, "signature").select("node", "shingles", *_SKETCH)
+    return written(found.dropDuplicates(["node"]), "shingles")
 
 
 def _differing_bits(a: DataFrame, b: DataFrame) -> Column:
@@ -141,26 +140,30 @@ def _differing_bits(a: DataFrame, b: DataFrame) -> Column:
 
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The ``pairs`` (a, b) whose full sets are similar enough."""
-    left = sets.toDF("a", "left")
-    right = sets.toDF("b", "right")
+    left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("left"))
+    right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("right"))
     both = F.size(F.array_intersect("left", "right"))
     either = F.size("left") + F.size("right") - both
     return pairs.join(left, "a").join(right, "b").where(100 * both.cast("long") >= PERCENT * either).select("a", "b")
 
 
 def _own_shingles(sets: DataFrame) -> DataFrame:
-    """Per node how many of its shingles are its ``own``, and how many others have as well, ``common``."""
+    """Per node how many of its shingles are its ``own``, how many others have as well, ``common``, and its sketch."""
     alone = sets.select("node", F.explode("shingles").alias("s")).groupBy("s").agg(F.min("node").alias("node"), F.max("node").alias("last"))
     alone = alone.where("node = last").groupBy("node").agg(F.count(F.lit(1)).alias("own"))
     own = F.coalesce("own", F.lit(0))
-    counts = sets.select("node", F.size("shingles").alias("n")).join(alone, "node", "left")
-    return counts.select("node", own.alias("own"), (F.col("n") - own).alias("common"))
+    counts = sets.select("node", F.size("shingles").alias("n"), *_SKETCH).join(alone, "node", "left")
+    return counts.select("node", own.alias("own"), (F.col("n") - own).alias("common"), *_SKETCH)
 
 
 def _may_link(a: DataFrame, b: DataFrame) -> Column:
-    """Whether two nodes can be similar enough, by their own shingles and their sketches."""
+    """Whether two nodes can be similar enough, by their own shingles and their sketches.
+
+    Nodes that share several bands meet in the first one only.
+    """
     either = a["own"] + b["own"] + F.greatest(a["common"], b["common"])
-    return (100 * F.least(a["common"], b["common"]) >= PERCENT * either) & (_differing_bits(a, b) <= _MOST_BITS)
+    close = (100 * F.least(a["common"], b["common"]) >= PERCENT * either) & (_differing_bits(a, b) <= _MOST_BITS)
+    return close & (F.get(F.array_intersect(a["keys"], b["keys"]), F.lit(0)) == a["key"])
 
 
 def _open_buckets(members: DataFrame) -> DataFrame:
@@ -172,13 +175,14 @@ def _open_buckets(members: DataFrame) -> DataFrame:
 def link_nodes(docs: DataFrame, nodes: DataFrame) -> DataFrame | None:
     """Component (node, root) of all ``nodes`` that are similar to another; None without any.
 
-    ``nodes`` has node, first, signature, keys and the odd sketch; ``docs`` (doc_id, text) their texts.
+    ``nodes`` has node, first, signature and keys; ``docs`` (doc_id, text) holds their texts.
     """
-    members = nodes.select("node", F.col("node").alias("group"), F.explode("keys").alias("key"), *_SKETCH)
+    members = nodes.select("node", F.col("node").alias("group"), F.explode("keys").alias("key"))
     members = written(_open_buckets(members), "members")
     sets = _sets(docs, nodes.join(members.select("node").distinct(), "node", "left_semi").select("node", "first", "signature"))
     counts = _own_shingles(sets).where(100 * F.col("common") >= PERCENT * (F.col("common") + F.col("own")))
-    members = written(_open_buckets(written(members.join(written(counts, "counts"), "node"), "members")), "members")
+    counts = written(counts.join(nodes.select("node", "keys"), "node"), "counts")
+    members = written(_open_buckets(written(members.join(counts, "node"), "members")), "members")
     links, roots, hubs = None, None, 1
     while not members.isEmpty():
         order = F.row_number().over(Window.partitionBy("key").orderBy("own", "node"))
@@ -205,8 +209,7 @@ def link_similar(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     prints = _prints(docs)
-    each = [F.first(c).alias(c) for c in ("keys", *_SKETCH)]
-    nodes = prints.where("n_shingles > 0").groupBy("signature").agg(F.min("doc_id").alias("first"), *each)
+    nodes = prints.where("n_shingles > 0").groupBy("signature").agg(F.min("doc_id").alias("first"), F.first("keys").alias("keys"))
     nodes = written(nodes.withColumn("node", F.monotonically_increasing_id()), "nodes")
     roots = link_nodes(docs, nodes)
     found = nodes.select("node", "signature", "first")

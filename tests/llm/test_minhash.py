@@ -83,6 +83,6 @@ def test_sketches_estimate_the_similarity():
         off = []
         for _ in range(50):
             both, a, b = (rng.integers(0, 1 << 63, n, np.uint64) for n in (int(2000 * share), *[int(1000 * (1 - share))] * 2))
-            sketches = [minhash.odd_sketch(minhash.samples(np.concatenate([both, own]))) for own in (a, b)]
+            sketches = [minhash.odd_sketch(np.concatenate([both, own])) for own in (a, b)]
             off.append(minhash.estimate(int(np.bitwise_count((sketches[0] ^ sketches[1]).view(np.uint64)).sum())) - share)
-        assert abs(np.mean(off)) < 0.03 and np.std(off) < 0.08
+        assert abs(np.mean(off)) < 0.03 and np.std(off) < 0.03
