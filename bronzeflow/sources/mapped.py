@@ -42,6 +42,16 @@ class MappedFiles:
         each = [F.expr(self.columns[f.name]) if f.name in self.columns else null for f in schemas.DELIVERY]
         return rows.select(*(c.cast(f.dataType).alias(f.name) for c, f in zip(each, schemas.DELIVERY, strict=True)))
 
+    def _names(self, spark: SparkSession, files: list[str]) -> list[str]:
+        """Columns of some of the files."""
+        reader = spark.read.format(self.format).options(**self.options)
+        if self.format.lower() != "json":
+            return reader.load(files).columns
+        # Only the outer members count: those of attribute maps may differ in case alone, which no schema can hold.
+        rows = reader.option("singleVariantColumn", "row").load(files)
+        names = rows.select(F.explode(F.expr("map_keys(cast(row as map<string,variant>))")).alias("name"))
+        return [r.name for r in names.distinct().collect()]
+
     def read(self, spark: SparkSession) -> DataFrame:
         """The deliveries there are now, once the mapping is known to fit the files."""
         if missing := [c for c in NEEDED if c not in self.columns]:
@@ -51,7 +61,7 @@ class MappedFiles:
         reader = spark.read.format(self.format).options(**self.options)
         rows = reader.schema(self.fields).load(self.path)
         if files := sorted(rows.inputFiles())[:FILES_LOOKED_AT]:
-            there = {c.lower() for c in spark.read.format(self.format).options(**self.options).load(files).columns}
+            there = {c.lower() for c in self._names(spark, files)}
             if absent := [c for c in StructType.fromDDL(self.fields).fieldNames() if c.lower() not in there]:
                 raise IncompleteMapping(f"files below {self.path} have no columns {absent}")
         return self._mapped(rows)

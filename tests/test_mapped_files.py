@@ -13,7 +13,7 @@ from bronzeflow.sinks.files import JSON_OPTIONS
 from bronzeflow.sources.mapped import IncompleteMapping, MappedFiles
 from bronzeflow.streaming import ingest as I
 from tests.helpers import bag
-from tests.tables import write_tables
+from tests.tables import deliveries, ts, write_tables
 
 FIELDS = "token string, id string, sub string, at string, attrs map<string,string>, body string"
 COLUMNS = {"ack_id": "token", "message_id": "id", "subscription_id": "sub", "publish_time": "at", "attributes": "attrs", "data": "unbase64(body)"}
@@ -21,7 +21,8 @@ COLUMNS = {"ack_id": "token", "message_id": "id", "subscription_id": "sub", "pub
 
 @pytest.fixture
 def foreign(spark, scratch):
-    write_tables(spark, scratch)
+    more = ("f01", "r01", "plain-sub", ts(2), ts(2), 1, None, {"tenantId": "a", "tenantid": "b"}, b"{}")  # keys that differ in case alone
+    write_tables(spark, scratch, delivery_rows=[*deliveries(), more])
     rows = spark.read.schema(schemas.DELIVERY).parquet(f"{scratch}/broker_messages.parquet")
     named = [F.col(c).alias(n) for c, n in zip(["ack_id", "message_id", "subscription_id", "publish_time", "attributes"], ["token", "id", "sub", "at", "attrs"], strict=True)]
     rows.select(*named, F.base64("data").alias("body"), F.lit(1).alias("more")).write.options(**JSON_OPTIONS).json(f"{scratch}/foreign")

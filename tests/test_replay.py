@@ -8,6 +8,7 @@ from bronzeflow.operators import routing as R
 from bronzeflow.plans import routing as plans
 from bronzeflow.sinks import files as S
 from bronzeflow.sources import Tables
+from tests.helpers import bag
 from tests.tables import ALLOWLIST, SUBSCRIPTIONS, write_tables
 
 
@@ -105,7 +106,7 @@ def test_replay_under_unchanged_settings_holds_every_dead_letter_again(spark, da
 
 def test_a_replay_after_changed_settings_lands_both_kinds(spark, data_root, scratch):
     sink = f"{scratch}/replayed"
-    found = routing.deadletter_replay_after_change(spark, f"{data_root}/sf0.01", sink)
+    found = plans.deadletter_replay_after_change(spark, f"{data_root}/sf0.01", sink)
     landed = S.read_delivered(spark, sink)
     labels = ["ack_id", "route", "reason", "data"]
     assert bag(landed, labels) == bag(found.where("route <> 'drop'"), labels)
