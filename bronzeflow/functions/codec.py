@@ -14,6 +14,7 @@ import re
 import sys
 import zipfile
 from decimal import Decimal, InvalidOperation
+from math import isfinite
 
 # Largest unzipped payload member accepted; larger ones are dead-lettered as too_large.
 DEFAULT_MAX_MEMBER_BYTES = 16 * 1024 * 1024
@@ -219,6 +220,42 @@ def exact(number: str) -> Decimal:
         return Decimal("0.5") if "-" in number.lower().partition("e")[2] else Decimal("1e99")
 
 
+# Levels of a payload that are kept as typed values; Spark's JSON reader ends at 1000.
+TYPED_LEVELS = 500
+
+
+def _strict(value, levels: int = TYPED_LEVELS):
+    """``value`` without floats that JSON cannot hold and without what lies too deep, null in their place."""
+    if isinstance(value, float) and not isfinite(value):
+        return None
+    if isinstance(value, (dict, list)) and levels == 0:
+        return None
+    if isinstance(value, dict):
+        return {name: _strict(member, levels - 1) for name, member in value.items()}
+    if isinstance(value, list):
+        return [_strict(member, levels - 1) for member in value]
+    return value
+
+
+def strict_json(text: str | None) -> str | None:
+    """A payload restated as JSON that every reader takes, with each name once; None when it is not JSON.
+
+    NaN, infinities and members nested deeper than :data:`TYPED_LEVELS` become null.
+    """
+    if text is None:
+        return None
+    try:
+        value = parse_json(text)
+    except (ValueError, RecursionError):
+        return None
+    shallow = text.count("[") + text.count("{") <= TYPED_LEVELS
+    try:
+        restated = json.dumps(value if shallow else _strict(value), ensure_ascii=False, allow_nan=False)
+    except ValueError:  # a float that is no number
+        restated = json.dumps(_strict(value), ensure_ascii=False)
+    return storable(restated)
+
+
 def json_int_field(text: str | None, field: str):
     """``(value, status)`` of one top-level integral member of a JSON object payload."""
     if text is None:

@@ -90,6 +90,20 @@ def is_json_text(text: pa.Array) -> pa.Array:
 is_json_text = _once(is_json_text)
 
 
+@F.arrow_udf(_S)
+def strict_json(text: pa.Array) -> pa.Array:
+    """Payload text restated as JSON that Spark's own reader takes; null when it is not JSON."""
+    return pa.array(map(codec.strict_json, text.to_pylist()), pa.string())
+
+
+strict_json = _once(strict_json)
+
+
+def typed_payload(text) -> Column:
+    """Payload text as a variant, whose members are read by path without Python."""
+    return F.try_parse_json(strict_json(text))
+
+
 @F.arrow_udf(SHAPE)
 def json_shape(text: pa.Array) -> pa.Array:
     """Payload text to its JSON type and, for objects, its top-level members and their types."""

@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bronzeflow import schemas
+from bronzeflow.functions import columns as C
 from bronzeflow.operators import audit
 from bronzeflow.operators import routing as R
 from bronzeflow.plans.routing import routed
 from bronzeflow.session import path_exists, run_folder
 from bronzeflow.sinks import files as S
+from bronzeflow.sinks import manifest
 from bronzeflow.sources import Tables, read_later_allowlist, read_later_subscriptions
 from bronzeflow.sources import read_messages as _read_messages
 from bronzeflow.sources.mapped import MappedFiles
@@ -157,6 +159,24 @@ def output_manifest(spark: SparkSession, root: str) -> DataFrame:
     return S.file_manifest(I.read_landing(spark, landing)).select("file_path", *S.LAYOUT, "records")
 
 
+def run_manifest(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Every file that the daily ingest runs wrote, by run, with its records and time span.
+
+    Each UTC day of receipt is one run. With ``table``, days that it holds already are not
+    ingested again, so a stopped job goes on from the day it had reached.
+    """
+    table = table or run_folder(spark, "daily")
+    t = Tables(spark, root)
+    day = C.utc_date("received_at")
+    days = t.deliveries.where("received_at is not null").select(day.cast("string").alias("day")).distinct()
+    for run in sorted(r.day for r in days.collect()):
+        start = F.lit(f"{run} 00:00:00+00:00").cast("timestamp")
+        received = (F.col("received_at") >= start) & (F.col("received_at") < start + F.expr("interval 24 hours"))
+        taken = R.route_deliveries(t.deliveries.where(received), t.subscriptions, t.allowlist)
+        manifest.land_run(R.accepted_records(taken), table, run)
+    return manifest.landed_files(spark, table)
+
+
 def bounded_files(spark: SparkSession, root: str, max_records: int = DEFAULT_MAX_RECORDS_PER_FILE) -> DataFrame:
     """Landed files with at most ``max_records`` records each."""
     landing = _land_all_accepted(spark, root, "bounded", max_records_per_file=max_records)

@@ -16,6 +16,7 @@ from bronzeflow.plans.routing import routed
 from bronzeflow.sinks import files as S
 from bronzeflow.streaming import aggregates as A
 from bronzeflow.streaming import ingest as I
+from bronzeflow.streaming import once
 
 KEY = ["topic_id", "subscription_id", "message_id"]
 
@@ -91,6 +92,14 @@ def stream_dedupe_ingest(spark: SparkSession, root: str, delay: str = DEFAULT_DE
     return S.read_json(spark, landing.sink, DEDUPED_RECORD)
 
 
+def stream_land_once(spark: SparkSession, root: str, landing: I.Landing | None = None) -> DataFrame:
+    """One accepted delivery of every message, landed once however late its copies come."""
+    landing = landing or I.Landing.fresh(spark, "once")
+    I.drain(once.land_once(spark, root, landing))
+    columns = [*KEY, "ack_id", "received_at", "data", "meta_data", "publish_time", "publish_date"]
+    return once.read_landed_once(spark, landing).select(*columns)
+
+
 def stream_late_rows_landed(spark: SparkSession, root: str, threshold_s: float = DEFAULT_LATE_S) -> DataFrame:
     """Late accepted deliveries per subscription, in the input and in the routed sink."""
     landing = I.Landing.fresh(spark, "late_rows")

@@ -28,6 +28,7 @@ from bronzeflow import schemas
 from bronzeflow.operators import routing as R
 from bronzeflow.session import list_files, path_exists, run_folder
 from bronzeflow.sinks import files as S
+from bronzeflow.sinks.runs import RUN
 from bronzeflow.sources import Tables
 
 log = logging.getLogger(__name__)
@@ -67,7 +68,7 @@ def guard_sink(spark: SparkSession, landing: Landing) -> None:
     wrote to this sink has offsets of its own.
     """
     used = bool(_log_entries(spark, f"{landing.sink}/_spark_metadata")) or any(
-        name == "_delta_log" or name.startswith(f"{BATCH_COLUMN}=") for name in list_files(spark, landing.sink)
+        name == "_delta_log" or name.startswith((f"{BATCH_COLUMN}=", RUN)) for name in list_files(spark, landing.sink)
     )
     resumed = bool(_log_entries(spark, f"{landing.checkpoint}/offsets"))
     if used and not resumed:
