@@ -15,9 +15,7 @@ from bronzeflow.llm.tables import written
 def connected_components(edges: DataFrame) -> DataFrame:
     """From ``edges`` (a, b) to one row (node, root) per node, root being the least node reachable."""
     edges = written(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "edges")
-    state = None
-    while (now := _state(edges)) != state:
-        state = now
+    while not _are_stars(edges):
         both = edges.unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
         higher = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
@@ -28,5 +26,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).unionAll(edges.select("b", "b").distinct())
 
 
-def _state(edges: DataFrame) -> tuple:
-    return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first())
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node has one edge to a lower node that has none itself."""
+    end = lambda node, down: F.struct(F.col(node).alias("node"), F.lit(down).alias("down"))
+    ends = edges.select(F.explode(F.array(end("a", 1), end("b", 0))).alias("end"))
+    nodes = ends.groupBy("end.node").agg(F.sum("end.down").alias("down"), F.min("end.down").alias("least"))
+    return nodes.where("down > 1 or down > least").agg(F.count(F.lit(1))).first()[0] == 0
