@@ -6,7 +6,7 @@ another type than asked for is ignored without losing the reading.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bronzeflow.functions import columns as C
@@ -74,3 +74,28 @@ def hourly_metrics(partials: DataFrame) -> DataFrame:
         F.max("sample_max").alias("sample_max"),
         total("faults"),
     )
+
+
+def outages(seen: DataFrame, gap_hours: float) -> DataFrame:
+    """Times over which a device sent nothing for more than ``gap_hours``.
+
+    ``seen`` has subscription_id, ordering_key (the device) and publish_time, in any order and
+    with repeats. A device still silent at its subscription's latest time has no ``back_at``.
+
+    No two times within a stretch as long as the gap can be further apart than that, so only the
+    first and the last of each stretch are compared: a busy device leaves as few rows as a quiet one.
+    """
+    stretch = C.utc_floor("publish_time", max(int(gap_hours * 3600), 1))
+    ends = seen.groupBy("subscription_id", "ordering_key", stretch.alias("stretch")).agg(
+        F.min("publish_time").alias("first"), F.max("publish_time").alias("last")
+    )
+    latest = ends.groupBy("subscription_id").agg(F.max("last").alias("latest"))
+    in_order = Window.partitionBy("subscription_id", "ordering_key").orderBy("stretch")
+    silences = (
+        ends.where("ordering_key <> ''")
+        .withColumn("back_at", F.lead("first").over(in_order))
+        .join(latest, "subscription_id")
+        .withColumn("silent_seconds", C.seconds_between(F.coalesce("back_at", "latest"), F.col("last")))
+    )
+    long = silences.where(F.col("silent_seconds") > gap_hours * 3600)
+    return long.select("subscription_id", "ordering_key", F.col("last").alias("last_seen"), "back_at", "silent_seconds")

@@ -15,6 +15,9 @@ from bronzeflow.sources import Tables
 
 DEVICES_TOPIC = "device-telemetry"
 
+# Hours without a message after which a device counts as silent.
+DEFAULT_GAP_HOURS = 24
+
 
 def device_hourly_metrics(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Hourly temperature, sample and fault figures per device.
@@ -36,3 +39,14 @@ def device_hourly_metrics(spark: SparkSession, root: str, folder: str | None = N
     for run in runs.run_folders(spark, readings).keys() - runs.run_folders(spark, hourly).keys():
         runs.write_run(devices.hourly_partials(runs.read_runs(spark, readings, devices.READING, [run])), hourly, run)
     return devices.hourly_metrics(runs.read_runs(spark, hourly, devices.HOURLY_PARTIAL))
+
+
+def device_outages(spark: SparkSession, root: str, gap_hours: float = DEFAULT_GAP_HOURS) -> DataFrame:
+    """When devices fell silent for longer than ``gap_hours``, and when they came back.
+
+    Messages count when they were published, however late they came. Broken payloads are signs of
+    life too, so none is decoded; only deliveries of tenants that are not admitted are left out.
+    """
+    t = Tables(spark, root)
+    own = t.subscriptions.where(F.col("topic_id") == DEVICES_TOPIC)
+    return devices.outages(R.mark_dropped(t.deliveries, own, t.allowlist).where("not dropped"), gap_hours)

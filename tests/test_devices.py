@@ -12,7 +12,7 @@ from bronzeflow.functions import codec
 from bronzeflow.operators import audit
 from bronzeflow.operators import routing as R
 from bronzeflow.plans import devices
-from bronzeflow.plans.routing import accepted
+from bronzeflow.plans.routing import accepted, routed
 from tests.tables import ts, write_tables
 
 # Made-up readings: members of other types, repeated names, numbers that are none, deep nesting.
@@ -101,3 +101,23 @@ def test_payloads_are_restated_as_strict_json():
     assert deep["a"] == 1 and deep["b"]
     assert codec.strict_json('{"a": 1} x') is None and codec.strict_json(None) is None and codec.strict_json("") is None
     assert codec.strict_json('"\\ud800"') == '"�"'
+
+
+@pytest.mark.parametrize("tables,gap_hours", [("sf0.01", 24), ("sf0.01", 2.5), ("odd", 24)])
+def test_outages_equal_a_plain_version(spark, data_root, tables, gap_hours):
+    root = os.path.join(data_root, tables)
+    taken = routed(spark, root).where("topic_id = 'device-telemetry' and route <> 'drop' and publish_time is not null")
+    times, latest = defaultdict(set), {}
+    for r in taken.select("subscription_id", "ordering_key", "publish_time").collect():
+        latest[r.subscription_id] = max(latest.get(r.subscription_id, r.publish_time), r.publish_time)
+        if r.ordering_key:
+            times[r.subscription_id, r.ordering_key].add(r.publish_time)
+    want = set()
+    for (subscription, device), seen in times.items():
+        seen = sorted(seen)
+        for last, back in zip(seen, [*seen[1:], None]):
+            silent = ((back or latest[subscription]) - last).total_seconds()
+            if silent > gap_hours * 3600:
+                want.add((subscription, device, last, back, silent))
+    got = devices.device_outages(spark, root, gap_hours).collect()
+    assert len(got) == len(want) > 0 and set(map(tuple, got)) == want
