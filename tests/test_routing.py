@@ -1,5 +1,7 @@
 """Routing rules, decoding and the envelope, on hand-made deliveries."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -77,3 +79,13 @@ def test_odd_tables_route_every_known_delivery_once(spark, odd_root):
     assert routed.count() == known.count()
     assert routed.where(F.col("route").isNull()).count() == 0
     assert routed.select("ack_id").distinct().count() == routed.count()
+
+
+def test_settings_are_broadcast_whatever_sizes_are_estimated(spark, scratch):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = plans.routed(spark, write_tables(spark, scratch))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert re.search(r"BroadcastHashJoin \[subscription_id#\d+\], \[subscription_id#\d+\], Inner, BuildRight", plan)
