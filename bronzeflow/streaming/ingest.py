@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from bronzeflow import schemas
+from bronzeflow.functions import columns as C
 from bronzeflow.operators import routing as R
 from bronzeflow.session import list_files, path_exists, run_folder
 from bronzeflow.sinks import files as S
@@ -37,6 +38,9 @@ log = logging.getLogger(__name__)
 # Folder of one micro-batch's partial totals below the sink of a running aggregate.
 BATCH_COLUMN = "batch_id"
 
+# Tasks that decode and write a bounded micro-batch; a few for each core even out large folders.
+TASKS_PER_CORE = 2
+
 
 class SinkInUse(RuntimeError):
     """A sink already written by another checkpoint; a new one would land rows twice."""
@@ -112,6 +116,11 @@ def routed_stream(
         subs = subs.where(F.col("subscription_id").isin(list(subscription_ids)))
     if where is not None:
         stream = stream.where(where)
+    if max_files_per_trigger is not None or max_bytes_per_trigger is not None:
+        # A bounded batch may be a single file, which one task would decode and write alone. By folder
+        # the work is spread over the cluster, and each folder still gets one file.
+        tasks = TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+        stream = stream.repartition(tasks, "subscription_id", C.utc_date("publish_time"))
     return R.route_deliveries(stream, subs, t.allowlist)
 
 

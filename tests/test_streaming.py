@@ -208,3 +208,11 @@ def test_a_new_checkpoint_is_refused_on_used_partials(spark, root, scratch):
     assert bag(A.run_tenant_counts(spark, root, first)) == totals
     with pytest.raises(I.SinkInUse):
         A.run_tenant_counts(spark, root, I.Landing(first.sink, f"{scratch}/another_checkpoint"))
+
+
+def test_one_file_is_landed_by_several_tasks_and_as_one_file_a_folder(spark, scratch):
+    land = I.Landing.below(f"{scratch}/landed")
+    I.drain(I.land_routed(spark, write_tables(spark, f"{scratch}/in", files=1), land, max_files_per_trigger=1))
+    files = [os.path.join(d, n) for d, _, names in os.walk(land.sink) for n in names if n.startswith("part-")]
+    assert len({os.path.basename(f).split("-")[1] for f in files}) > 1
+    assert len({os.path.dirname(f) for f in files}) == len(files)
