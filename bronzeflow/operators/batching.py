@@ -17,9 +17,10 @@ yet it is computed in parallel and exactly:
 * the tables of each run of ``chain_group`` consecutive chunks are composed into one,
   one small task per shard chains the run tables from the shard's first row, and each
   run is walked from its entry, giving the true first start of every chunk;
-* one task per chunk then numbers its rows.
+* one task per chunk then lists where its batches begin, and a window over the chunk, which
+  can spill, gives each row the number of its batch.
 
-No task holds more than ``chunk_rows + limit`` rows of a shard, nor more than
+Python sees row sizes only, never the other columns. No task of it holds more than ``chunk_rows + limit`` rows of a shard, nor more than
 ``chain_group`` (or chunks / ``chain_group``) transition tables of ``limit`` rows each,
 however large a shard is.
 """
@@ -28,7 +29,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -186,17 +187,19 @@ def _chain_groups(cols: list[str], key, groups: pd.DataFrame) -> pd.DataFrame:
     return out
 
 
-def _assign(pdf: pd.DataFrame) -> pd.DataFrame:
+def _batch_starts(group: list[str], key, pdf: pd.DataFrame) -> pd.DataFrame:
+    """Offset and number of every batch that begins in a chunk, and of one under way at its first row."""
     pdf, n, sizes, quota, limit = _chunk_rows(pdf)
     nxt = _next_starts(sizes, quota, limit, n)
-    starts = np.zeros(n, dtype=np.int64)
-    p = int(pdf["start"].iloc[0])
+    p, number = int(pdf["start"].iloc[0]), int(pdf["before"].iloc[0])
+    rows = [(0, number - 1)] if p > 0 else []
     while p < n:
-        starts[p] = 1
-        p = int(nxt[p])
-    body = pdf[~pdf["halo"]].copy()
-    body["batch_no"] = int(pdf["before"].iloc[0]) - 1 + np.cumsum(starts)
-    return body
+        rows.append((p, number))
+        p, number = int(nxt[p]), number + 1
+    out = pd.DataFrame(rows, columns=["off", "batch_no"])
+    for name, value in zip(group, key):
+        out[name] = value
+    return out
 
 
 def _chain_in_two_levels(trans: DataFrame, shard_cols: list[str], shard_fields, chain_group: int) -> DataFrame:
@@ -294,16 +297,20 @@ def assign_quota_batches(
     long_f = T.LongType()
     starts = _chain_in_two_levels(trans, shard_cols, shard_fields, chain_group)
 
-    carry = [c for c in body.columns if c not in (*shard_cols, "chunk", "off", "size", "quota", "limit", "_chunk_len")]
-    assign_in = (
-        body.select(*shard_cols, "chunk", "off", *rule_cols, F.lit(False).alias("halo"), *carry)
-        .unionByName(halo, allowMissingColumns=True)
-        .join(starts, group, "inner")
+    def batch_starts(key, pdf):
+        return _batch_starts(group, key, pdf)
+
+    begun_schema = T.StructType(
+        [T.StructField("off", long_f), T.StructField("batch_no", long_f)] + shard_fields + [T.StructField("chunk", long_f)]
     )
-    out_schema = T.StructType(
-        [f for f in assign_in.schema.fields] + [T.StructField("batch_no", T.LongType())]
+    begun = kernel_in.join(starts, group, "inner").groupBy(*group).applyInPandas(batch_starts, begun_schema)
+    # A start sorts right before the row that it begins with; rows take the number of the last start.
+    so_far = Window.partitionBy(*group).orderBy("off", F.col("_start").asc_nulls_last())
+    assigned = (
+        body.unionByName(begun.withColumnRenamed("batch_no", "_start"), allowMissingColumns=True)
+        .withColumn("batch_no", F.last("_start", ignorenulls=True).over(so_far.rowsBetween(Window.unboundedPreceding, 0)))
+        .where("_start is null")
     )
-    assigned = assign_in.groupBy(*group).applyInPandas(_assign, out_schema)
     result_cols = [c for c in ranked.columns] + ["batch_no"]
     return assigned.select(*result_cols).unionByName(trivial.select(*result_cols))
 

@@ -88,3 +88,10 @@ def test_rank_is_position_in_shard(spark):
     for r in ranked:
         assert r.rank == int(r.ack_id.split("-")[1]) + 1
     assert len(ranked) == 29
+
+
+def test_python_gets_no_column_that_batches_do_not_depend_on(spark):
+    ranked = batching.rank_sequence(_frame(spark, [(100, 3, [(60, "a")] * 9)]))
+    plan = batching.assign_quota_batches(ranked)._jdf.queryExecution().executedPlan().toString()
+    in_python = [line for line in plan.splitlines() if "FlatMapGroupsInPandas" in line]
+    assert in_python and not any("ack_id" in line for line in in_python)
