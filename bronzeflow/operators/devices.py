@@ -89,7 +89,8 @@ def outages(seen: DataFrame, gap_hours: float) -> DataFrame:
     ends = seen.groupBy("subscription_id", "ordering_key", stretch.alias("stretch")).agg(
         F.min("publish_time").alias("first"), F.max("publish_time").alias("last")
     )
-    latest = ends.groupBy("subscription_id").agg(F.max("last").alias("latest"))
+    # One row per subscription: joined by shuffle, all devices of a subscription would meet in one task.
+    latest = F.broadcast(ends.groupBy("subscription_id").agg(F.max("last").alias("latest")))
     in_order = Window.partitionBy("subscription_id", "ordering_key").orderBy("stretch")
     silences = (
         ends.where("ordering_key <> ''")

@@ -11,6 +11,7 @@ from bronzeflow import schemas
 from bronzeflow.functions import codec
 from bronzeflow.operators import audit
 from bronzeflow.operators import routing as R
+from bronzeflow.operators.devices import outages
 from bronzeflow.plans import devices
 from bronzeflow.plans.routing import accepted, routed
 from tests.tables import ts, write_tables
@@ -121,3 +122,15 @@ def test_outages_equal_a_plain_version(spark, data_root, tables, gap_hours):
                 want.add((subscription, device, last, back, silent))
     got = devices.device_outages(spark, root, gap_hours).collect()
     assert len(got) == len(want) > 0 and set(map(tuple, got)) == want
+
+
+def test_devices_of_a_subscription_do_not_meet_in_one_task(spark):
+    seen = spark.createDataFrame([("s", "d", ts(2)), ("s", "d", ts(5)), ("s", "e", ts(5))], "subscription_id string, ordering_key string, publish_time timestamp")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as if the tables were large
+    try:
+        found = outages(seen, 24)
+        assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+        assert [(r.ordering_key, r.silent_seconds) for r in found.collect()] == [("d", 3 * 86400.0)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
