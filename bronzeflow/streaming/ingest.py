@@ -118,9 +118,10 @@ def routed_stream(
         stream = stream.where(where)
     if max_files_per_trigger is not None or max_bytes_per_trigger is not None:
         # A bounded batch may be a single file, which one task would decode and write alone. By folder
-        # the work is spread over the cluster, and each folder still gets one file.
-        tasks = TASKS_PER_CORE * spark.sparkContext.defaultParallelism
-        stream = stream.repartition(tasks, "subscription_id", C.utc_date("publish_time"))
+        # the work is spread over the cluster, and each folder still gets one file. One subscription may
+        # have few rows in a batch; Spark then joins small parts, as every task reports to the driver.
+        tasks = [] if single is not None else [TASKS_PER_CORE * spark.sparkContext.defaultParallelism]
+        stream = stream.repartition(*tasks, "subscription_id", C.utc_date("publish_time"))
     return R.route_deliveries(stream, subs, t.allowlist)
 
 

@@ -216,3 +216,12 @@ def test_one_file_is_landed_by_several_tasks_and_as_one_file_a_folder(spark, scr
     files = [os.path.join(d, n) for d, _, names in os.walk(land.sink) for n in names if n.startswith("part-")]
     assert len({os.path.basename(f).split("-")[1] for f in files}) > 1
     assert len({os.path.dirname(f) for f in files}) == len(files)
+
+
+@pytest.mark.parametrize("subscription", ["plain-sub", "zip-sub"])
+def test_few_rows_of_one_subscription_are_landed_by_one_task(spark, scratch, subscription):
+    root = write_tables(spark, f"{scratch}/in", files=1)
+    got = landing.ingest(spark, root, subscription, landing_root=f"{scratch}/landed")
+    assert got.select("publish_date").distinct().count() > 1
+    files = [n for _, _, names in os.walk(f"{scratch}/landed") for n in names if n.startswith("part-")]
+    assert len({f.split("-")[1] for f in files}) == 1
